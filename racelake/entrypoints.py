@@ -415,3 +415,86 @@ def multi_season_gold(spark, root):
     ensure_utc(spark)
     store = _store(spark, "lake")
     return pipeline.multi_season_gold(spark, root, store, f"q{unique_suffix()}_")
+
+
+def ingest_season(spark, root, as_of: str = AS_OF):
+    """Replay the recorded feed as the API: land sessions, then finished races' four feeds."""
+    from racelake.jobs.ingest import ingest_season as run, seasons_in_feed
+    from racelake.sources.transport import RecordedTransport
+
+    recorded = responses(spark, root)
+    landing = scratch_folder(spark, "landing")
+    report = run(spark, RecordedTransport(recorded), seasons_in_feed(recorded), landing, as_of)
+    return report
+
+
+def bronze_compaction(spark, root):
+    """Rewrite every landing table into columnar partitions by entity, year and round."""
+    from racelake.jobs.compaction import bronze_compaction as run
+
+    return run(spark, _raw(spark, root), scratch_folder(spark, "compacted"))
+
+
+def silver_laps_incremental_merge(spark, root, batches_per_commit: int = 4):
+    """Upsert landing batches of laps into a keyed table, batch by batch; the merged silver laps."""
+    from racelake.jobs.merge import KeyedUpsertTable
+
+    ensure_utc(spark)
+    table = KeyedUpsertTable(spark, scratch_folder(spark, "laps_merge"), "laps")
+    table.apply(read_raw(spark, root, "laps"), batches_per_commit=batches_per_commit)
+    return table.silver().select("session_key", "driver_number", "lap_number", "lap_duration")
+
+
+# approximate and sampled --------------------------------------------------------
+
+def approx_lap_quantiles(spark, root):
+    from racelake.plans import approx
+
+    lake = _lake(spark, root)
+    return approx.approx_lap_quantiles(lake.laps, lake.sessions)
+
+
+def approx_distinct_drivers(spark, root):
+    from racelake.plans import approx
+
+    lake = _lake(spark, root)
+    return approx.approx_distinct_drivers(lake.positions, lake.sessions)
+
+
+def heavy_hitter_drivers(spark, root):
+    from racelake.plans import approx
+
+    ensure_utc(spark)
+    return approx.heavy_hitters(read_raw(spark, root, "positions"), "driver_number")
+
+
+def stratified_lap_sample(spark, root, fraction: float = 0.1):
+    from racelake.plans import approx
+
+    return approx.stratified_sample(
+        _lake(spark, root).laps, "session_key", fraction, ["session_key", "driver_number", "lap_number"]
+    ).drop("stratum")
+
+
+# learned models ---------------------------------------------------------------
+
+def lap_time_model(spark, root):
+    from racelake.plans import learn
+
+    lake = _lake(spark, root)
+    return learn.lap_time_model(lake.laps, lake.sessions)
+
+
+def finish_position_model(spark, root):
+    from racelake.plans import learn
+
+    lake = _lake(spark, root)
+    grid = season.grid_vs_finish(lake.sessions, lake.positions, lake.final_positions)
+    return learn.finish_position_model(grid, lake.race_results)
+
+
+def pit_strategy_clusters(spark, root):
+    from racelake.plans import learn
+
+    lake = _lake(spark, root)
+    return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions))

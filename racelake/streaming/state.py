@@ -1,0 +1,97 @@
+"""Keyed streaming state for newest-copy-wins feeds.
+
+Landings arrive as a stream of rows; a record key may arrive again in a later
+batch with corrected values. ``applyInPandasWithState`` keeps, per group (a
+session and driver), the newest copy of every record key seen so far, ranked
+exactly as the batch dedup ranks copies: ``ingested_at``, then
+``source_file``, then the remaining values, NULL lowest and NaN highest.
+
+Before the stateful step every ranked value is encoded in Spark as a
+``(flag, value)`` pair with a non-NULL value (flag 0 = NULL, 1 = a number,
+2 = NaN), so pandas compares tuples exactly as Spark orders values. After each
+update a group emits its summary with an increasing ``version`` into an
+append-only changelog; the current view is the highest version per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def encode(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL ``(flag, value)`` columns for ``cols``; returns the new names in rank order."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names: list[str] = []
+    exprs: dict[str, Column] = {}
+    for c in cols:
+        dt, col = types[c], F.col(c)
+        flag = F.when(col.isNull(), F.lit(0))
+        if isinstance(dt, (T.DoubleType, T.FloatType)):
+            flag = flag.when(F.isnan(col), F.lit(2))
+            value = F.when(col.isNull() | F.isnan(col), F.lit(0.0)).otherwise(col).cast("double")
+        elif isinstance(dt, T.TimestampType):
+            value = F.coalesce(F.unix_micros(col), F.lit(0)).cast("bigint")
+        elif isinstance(dt, T.StringType):
+            value = F.coalesce(col, F.lit(""))
+        elif isinstance(dt, T.BooleanType):
+            value = F.coalesce(col.cast("int"), F.lit(0)).cast("bigint")
+        else:
+            value = F.coalesce(col.cast("bigint"), F.lit(0)).cast("bigint")
+        exprs[f"{prefix}{c}_f"] = flag.otherwise(F.lit(1)).cast("int")
+        exprs[f"{prefix}{c}_v"] = value
+        names += [f"{prefix}{c}_f", f"{prefix}{c}_v"]
+    return df.withColumns(exprs), names
+
+
+def state_schema(df: DataFrame, record_key: Sequence[str], rank: Sequence[str]) -> T.StructType:
+    """State: one array per encoded column, plus the group's output version."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fields = [T.StructField(f"k_{c}", T.ArrayType(types[c])) for c in record_key]
+    fields += [T.StructField(f"r_{c}", T.ArrayType(types[c])) for c in rank]
+    fields.append(T.StructField("version", T.LongType()))
+    return T.StructType(fields)
+
+
+def merge_newest(state, pdfs, record_key: Sequence[str], rank: Sequence[str]) -> tuple[dict, int]:
+    """Fold new rows into the group's newest-copy map; returns (map, next version)."""
+    copies: dict = {}
+    version = 0
+    if state.exists:
+        saved = state.get
+        nk = len(record_key)
+        keys = list(zip(*saved[:nk])) if nk else []
+        ranks = list(zip(*saved[nk:nk + len(rank)]))
+        copies = dict(zip(keys, ranks))
+        version = saved[-1]
+    for pdf in pdfs:
+        ks = pdf[list(record_key)].itertuples(index=False, name=None)
+        rs = pdf[list(rank)].itertuples(index=False, name=None)
+        for k, r in zip(ks, rs):
+            k = tuple(_py(v) for v in k)
+            r = tuple(_py(v) for v in r)
+            if k not in copies or r > copies[k]:
+                copies[k] = r
+    return copies, version + 1
+
+
+def save(state, copies: dict, record_key: Sequence[str], rank: Sequence[str], version: int) -> None:
+    keys = list(copies.keys())
+    ranks = [copies[k] for k in keys]
+    cols = [[k[i] for k in keys] for i in range(len(record_key))]
+    cols += [[r[i] for r in ranks] for i in range(len(rank))]
+    state.update(tuple(cols) + (version,))
+
+
+def _py(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def latest_version(changelog: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Current view of a changelog: the highest version per group."""
+    best = changelog.groupBy(*group).agg(F.max_by(F.struct(*[c for c in changelog.columns if c not in group]),
+                                                  F.col("version")).alias("_v"))
+    return best.select(*group, "_v.*")
