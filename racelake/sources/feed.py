@@ -48,19 +48,9 @@ def record_texts(responses: DataFrame) -> DataFrame:
     return ok.select("*", F.posexplode(elements).alias("element_index", "record")).drop("body")
 
 
-def _text_schema(entity: Entity) -> T.StructType:
-    fields = []
-    for name, dtype in entity.columns + entity.raw_extra:
-        if isinstance(dtype, T.ArrayType):
-            fields.append(T.StructField(name, dtype))
-        else:
-            fields.append(T.StructField(name, T.StringType()))
-    return T.StructType(fields)
-
-
 def typed_fields(record: Column, entity: Entity) -> list[Column]:
     """Typed silver-layout columns decoded from a record's JSON text."""
-    parsed = F.from_json(record, _text_schema(entity))
+    parsed = F.from_json(record, entity.landing_schema)
     cols = []
     for name, dtype in entity.columns:
         raw = parsed[name]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from racelake.functions.numeric import whole_number
 from racelake.functions.paths import batch_stamp, season_predicate
 from racelake.specs import ENTITIES, LINEAGE, Entity
 
@@ -44,6 +45,22 @@ def empty_raw(spark: SparkSession, entity: Entity) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def typed_text(spec: Entity) -> list:
+    """Landed text fields cast to the columnar landing types; instants stay text."""
+    cols = []
+    for field in spec.raw_schema.fields:
+        name, dtype = field.name, field.dataType
+        if isinstance(dtype, (T.ArrayType, T.StringType)):
+            cols.append(F.col(name))
+        elif isinstance(dtype, (T.LongType, T.IntegerType)):
+            cols.append(whole_number(name, dtype.simpleString()).alias(name))
+        elif isinstance(dtype, T.BooleanType):
+            cols.append(F.lower(F.col(name)).try_cast("boolean").alias(name))
+        else:
+            cols.append(F.col(name).try_cast(dtype).alias(name))
+    return cols
+
+
 def read_json_landing(
     spark: SparkSession,
     root: str,
@@ -62,7 +79,7 @@ def read_json_landing(
     spec = ENTITIES[entity]
     base = f"{root.rstrip('/')}/{entity}"
     path = f"{base}/year={int(season)}" if season is not None else base
-    reader = spark.read.schema(spec.raw_schema).option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.schema(spec.landing_schema).option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
     if layout == "array":
         reader = reader.option("multiLine", "true").option("pathGlobFilter", "*.json")
     elif layout != "lines":
@@ -76,7 +93,7 @@ def read_json_landing(
     full_path = F.col("_metadata.file_path")
     rel = F.regexp_extract(full_path, rf"({entity}/year=.*)$", 1)
     return df.select(
-        *spec.raw_schema.names,
+        *typed_text(spec),
         F.coalesce(batch_stamp(rel), F.col("_metadata.file_modification_time")).alias("ingested_at"),
         rel.alias("source_file"),
     )

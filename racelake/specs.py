@@ -42,7 +42,7 @@ class Entity:
 
     @property
     def raw_schema(self) -> T.StructType:
-        """The landed record schema: instants as text, plus ignored extras."""
+        """The columnar landing schema: typed fields, instants as text, plus ignored extras."""
         fields = []
         for name, dtype in self.columns + self.raw_extra:
             if name in self.instants:
@@ -50,6 +50,19 @@ class Entity:
             fields.append(T.StructField(name, dtype, True))
         return T.StructType(fields)
 
+    @property
+    def landing_schema(self) -> T.StructType:
+        """Schema for reading landed JSON text: every scalar as text, typed later.
+
+        Reading scalars as text lets ``3.0`` become the integer 3 and keeps a
+        malformed value from turning its whole record into a corrupt row.
+        """
+        fields = []
+        for name, dtype in self.columns + self.raw_extra:
+            keep = isinstance(dtype, T.ArrayType)
+            fields.append(T.StructField(name, dtype if keep else T.StringType(), True))
+        return T.StructType(fields)
+
     @property
     def silver_schema(self) -> T.StructType:
         return T.StructType([T.StructField(n, t, True) for n, t in self.columns])
