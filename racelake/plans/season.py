@@ -61,11 +61,11 @@ def championship_progression(results: DataFrame, sessions: DataFrame) -> DataFra
     spans = first.join(n_races, "year", "inner").select(
         "year", "driver_number", F.explode(F.sequence("first_index", "n_races")).alias("race_index")
     )
-    grid = (
-        spans.join(race_idx.select("year", "race_index", "session_key"), ["year", "race_index"], "inner")
-        .join(scored.select("year", "session_key", "driver_number", "points"),
-              ["year", "session_key", "driver_number"], "left")
-    )
+    slots = spans.join(race_idx.select("year", "race_index", "session_key"), ["year", "race_index"], "inner")
+    pts = scored.select(F.col("session_key").alias("_sk"), F.col("driver_number").alias("_dn"), "points")
+    grid = slots.join(
+        pts, (slots.session_key == pts._sk) & slots.driver_number.eqNullSafe(pts._dn), "left"
+    ).drop("_sk", "_dn")
     cum_w = Window.partitionBy("year", "driver_number").orderBy("race_index").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
