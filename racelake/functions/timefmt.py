@@ -12,20 +12,33 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text: date 'T' time with seconds, optional fraction, optional zone.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+
+
+def iso_shape(t: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` at the start: the date-time separator and seconds are required."""
+    return (
+        (F.length(t) >= 19)
+        & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-") & (F.substring(t, 11, 1) == "T")
+        & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":")
+    )
+
+
+def has_zone(t: Column) -> Column:
+    """Ends in ``Z`` or a ``+HH:MM`` / ``-HH:MM`` offset."""
+    return t.endswith("Z") | ((F.substring(t, -3, 1) == ":") & F.substring(t, -6, 1).isin("+", "-"))
 
 
 def parse_instant(text: Column | str) -> Column:
     """Parse landed ISO 8601 text into a timestamp; malformed or empty gives NULL.
 
-    Text without a zone gets ``Z`` appended, so the result never depends on the
-    session time zone.
+    The fixed positions of the date-time shape are checked with plain string
+    functions (no regular expression per row); Spark's timestamp parser then
+    rejects anything else malformed. Text without a zone gets ``Z`` appended,
+    so the result never depends on the session time zone.
     """
-    trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
-    zoned = F.when(trimmed.rlike(HAS_ZONE), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    return F.when(trimmed.rlike(ISO_INSTANT), F.try_to_timestamp(zoned))
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    zoned = F.when(has_zone(t), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(iso_shape(t), F.try_to_timestamp(zoned))
 
 
 def as_of_literal(as_of: str | datetime) -> Column:

@@ -1,31 +1,34 @@
 """Keyed deduplication: keep the newest copy of every key.
 
-Copies are ranked by the ``order`` columns (greatest wins, NULL lowest); rows
-that still tie are ranked by their remaining columns in the same way, so the
-choice never depends on input order or partitioning. Exact repeats are one
-copy. NULL key parts group together.
-
-It is one hash-partitioned aggregation of a packed row (``max(struct)``): no
-sort-based window and no collection of a group's rows, so a hot key costs a
-single running maximum.
+Copies are ranked by the ``order`` columns (greatest wins, NULL lowest, NaN
+highest); rows that still tie are ranked by their remaining columns in the
+same way, so the choice never depends on input order or partitioning. Exact
+repeats are one copy. NULL key parts group together.
+
+It is ``row_number() = 1`` over the key, which Spark plans as a group limit on
+both sides of the shuffle: each task forwards at most one row per key. With
+``cluster`` (a prefix of the key) the rows are hash-partitioned on that prefix
+first, so later aggregations on the same prefix (per session and driver) reuse
+the partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PACKED = "__latest"
+RANK = "__copy_rank"
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], cluster: Sequence[str] | None = None
+) -> DataFrame:
     """One row per distinct ``key``: the copy with the greatest ``order`` values."""
     key, order = list(key), list(order)
     rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    out = df.groupBy(*key).agg(F.max(packed).alias(PACKED))
-    return out.select(*[F.col(c) for c in key], *[F.col(f"{PACKED}.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    if cluster:
+        df = df.repartition(*cluster)
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    return df.withColumn(RANK, F.row_number().over(w)).filter(F.col(RANK) == 1).drop(RANK)

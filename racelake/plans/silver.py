@@ -48,9 +48,20 @@ def conform(raw: DataFrame, entity: Entity, keep_extras: bool = False, lineage:
     return raw.select(*cols)
 
 
+def cluster_columns(entity: Entity) -> list[str]:
+    """The key prefix silver rows are partitioned on: session and driver where both exist."""
+    return [c for c in ("session_key", "driver_number") if c in entity.key]
+
+
 def latest_copies(raw: DataFrame, entity: Entity, keep_extras: bool = False) -> DataFrame:
-    """Newest copy per typed key, lineage kept, no value filter."""
-    return latest_per_key(conform(raw, entity, keep_extras=keep_extras), entity.key, LINEAGE)
+    """Newest copy per typed key, lineage kept, no value filter.
+
+    Raw rows are hash-partitioned on the session and driver before typing, so
+    parsing runs after the exchange on every core and the per-driver models
+    downstream need no second shuffle.
+    """
+    clustered = raw.repartition(*cluster_columns(entity))
+    return latest_per_key(conform(clustered, entity, keep_extras=keep_extras), entity.key, LINEAGE)
 
 
 def normalise(df: DataFrame, entity: Entity) -> DataFrame:
