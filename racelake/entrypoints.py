@@ -191,12 +191,12 @@ CIRCUIT_RESULTS_SQL = "SELECT * FROM {results} WHERE circuit_short_name = :circu
 LEADERBOARD_SQL = "SELECT * FROM {summary} ORDER BY wins DESC"
 
 
-def _gold_store(spark: SparkSession, root: str) -> tuple[TableStore, str]:
+def _gold_store(spark: SparkSession, root: str) -> tuple[TableStore, str, str]:
     store = _store(spark, "lake")
     silver_ns, gold_ns = pipeline.season_namespaces(None, f"q{unique_suffix()}_")
     pipeline.bronze_to_silver(spark, root, store, silver_ns)
     pipeline.silver_to_gold(spark, store, silver_ns, gold_ns)
-    return store, gold_ns
+    return store, gold_ns, silver_ns
 
 
 def sql_circuit_results(spark, root):
@@ -204,17 +204,17 @@ def sql_circuit_results(spark, root):
 
     The circuit is the one of the lowest session key in the silver calendar.
     """
-    store, gold_ns = _gold_store(spark, root)
-    first = _lake(spark, root).sessions.filter(F.col("session_key").isNotNull()).orderBy("session_key").limit(1)
-    rows = first.select("circuit_short_name").collect()
-    circuit = rows[0]["circuit_short_name"] if rows else None
+    store, gold_ns, silver_ns = _gold_store(spark, root)
+    sessions = store.table(silver_ns, "sessions").filter(F.col("session_key").isNotNull())
+    first = sessions.select(F.min_by("circuit_short_name", "session_key").alias("c")).first()
+    circuit = first["c"] if first else None
     text = CIRCUIT_RESULTS_SQL.format(results=f"`{gold_ns}`.`fct_race_results`")
     return spark.sql(text, args={"circuit": circuit})
 
 
 def sql_leaderboard(spark, root):
     """The driver summary ordered by wins, as SQL over the gold table."""
-    store, gold_ns = _gold_store(spark, root)
+    store, gold_ns, _ = _gold_store(spark, root)
     return spark.sql(LEADERBOARD_SQL.format(summary=f"`{gold_ns}`.`agg_driver_performance`")).select(
         "driver_number", "team_name", "wins", "races_completed"
     )

@@ -38,8 +38,9 @@ def approx_distinct_drivers(positions: DataFrame, sessions: DataFrame, rsd: floa
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.05, count_col: str = "samples") -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of all rows, with their counts."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return counts.crossJoin(total).filter(F.col(count_col) >= F.col("_total") * min_share).select(column, count_col)
+    # The total is one number; it is read once and the threshold applied as a literal.
+    total = counts.agg(F.coalesce(F.sum(count_col), F.lit(0)).alias("t")).first()["t"]
+    return counts.filter(F.col(count_col) >= F.lit(float(total) * min_share)).select(column, count_col)
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, key: list[str], seed: int = 42) -> DataFrame:

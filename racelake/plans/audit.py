@@ -28,13 +28,16 @@ def raw_row_audit(raw: dict[str, DataFrame]) -> DataFrame:
         spec = ENTITIES[name]
         latest = silver.latest_copies(df, spec)
         keyed = latest.filter(F.col("session_key").isNotNull()) if name == "sessions" else latest
+        zero = F.lit(0).cast("bigint")
         counts = silver.normalise(keyed, spec).agg(
-            F.count(F.lit(1)).alias("deduplicated_rows"), F.count_if(spec.valid()).alias("silver_rows")
+            zero.alias("raw_rows"), F.count(F.lit(1)).alias("deduplicated_rows"),
+            F.count_if(spec.valid()).alias("silver_rows"),
         )
-        raw_n = df.agg(F.count(F.lit(1)).alias("raw_rows"))
-        frames.append(raw_n.crossJoin(counts).select(F.lit(name).alias("entity"), "raw_rows",
-                                                      "deduplicated_rows", "silver_rows"))
-    return _union(frames)
+        raw_n = df.agg(F.count(F.lit(1)).alias("raw_rows"), zero.alias("deduplicated_rows"), zero.alias("silver_rows"))
+        frames += [f.withColumn("entity", F.lit(name)) for f in (raw_n, counts)]
+    return _union(frames).groupBy("entity").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("raw_rows", "deduplicated_rows", "silver_rows")]
+    )
 
 
 def snapshot_copies(raw: dict[str, DataFrame]) -> DataFrame:

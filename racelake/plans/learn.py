@@ -2,8 +2,8 @@
 
 Training and scoring run as distributed MLlib jobs. Rows are split into
 training and held-out sets by a hash of their key, so the split is stable
-across runs and partitionings; every job returns held-out rows with their
-prediction so accuracy can be measured against a baseline.
+across runs and partitionings; every job scores all rows and flags the
+held-out ones, so accuracy can be measured on rows the model never saw.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,18 @@ def lap_time_model(laps: DataFrame, sessions: DataFrame, max_lap_seconds: float
     ]
     train = data.filter(~F.col("held_out") & (F.col("lap_duration") <= max_lap_seconds))
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.filter(F.col("held_out")))
+    scored = model.transform(data)
     return scored.select("session_key", "driver_number", "lap_number", "circuit", "lap_duration",
-                         F.col("prediction").alias("predicted_seconds"))
+                         F.col("prediction").alias("predicted_seconds"), "held_out")
 
 
 def finish_position_model(grid: DataFrame, results: DataFrame) -> DataFrame:
-    """Predict the race finishing position from grid position, team and circuit (gradient-boosted trees)."""
+    """Predict the race finishing position from grid position, team and circuit.
+
+    A ridge-regularised linear model whose penalty is chosen on a validation
+    split of the training rows: with little signal the chosen penalty is large
+    and the model stays near the mean finish instead of fitting noise.
+    """
     data = grid.join(
         results.select("session_key", "driver_number", "team_name", "circuit_short_name"),
         ["session_key", "driver_number"], "inner",
@@ -66,13 +73,19 @@ def finish_position_model(grid: DataFrame, results: DataFrame) -> DataFrame:
         StringIndexer(inputCols=["team", "circuit"], outputCols=["team_i", "circuit_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["team_i", "circuit_i"], outputCols=["team_v", "circuit_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["grid", "team_v", "circuit_v"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="final_position", maxIter=30, maxDepth=3, seed=11),
     ]
-    model = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
-    scored = model.transform(data.filter(F.col("held_out")))
+    reg = LinearRegression(featuresCol="features", labelCol="final_position", elasticNetParam=0.0)
+    grid_search = TrainValidationSplit(
+        estimator=reg,
+        estimatorParamMaps=ParamGridBuilder().addGrid(reg.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build(),
+        evaluator=RegressionEvaluator(labelCol="final_position", metricName="rmse"),
+        trainRatio=0.75, seed=13,
+    )
+    model = Pipeline(stages=stages + [grid_search]).fit(data.filter(~F.col("held_out")))
+    scored = model.transform(data)
     return scored.select("session_key", "driver_number", "grid", "team", "circuit",
                          F.col("final_position").cast("int").alias("final_position"),
-                         F.col("prediction").alias("predicted_position"))
+                         F.col("prediction").alias("predicted_position"), "held_out")
 
 
 def strategy_features(stints: DataFrame) -> DataFrame:
