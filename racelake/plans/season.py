@@ -171,13 +171,15 @@ def meeting_summary(sessions: DataFrame, positions: DataFrame, final: DataFrame)
         .join(qualis, "session_key", "inner")
         .groupBy("meeting_key").agg(F.min("driver_number").alias("pole"))
     )
-    keys = ["meeting_key"]
+    # Meeting keys may be NULL (a group of their own), so the joins are null-safe on renamed keys.
+    main = main.withColumnRenamed("meeting_key", "_mk_main")
+    poles = poles.withColumnRenamed("meeting_key", "_mk_pole")
     out = (
-        counts.join(main, [counts.meeting_key.eqNullSafe(main.meeting_key)], "left").drop(main.meeting_key)
+        counts.join(main, F.col("meeting_key").eqNullSafe(F.col("_mk_main")), "left")
         .join(winners, "race_session_key", "left")
+        .join(poles, F.col("meeting_key").eqNullSafe(F.col("_mk_pole")), "left")
     )
-    out = out.join(poles, [out.meeting_key.eqNullSafe(poles.meeting_key)], "left").drop(poles.meeting_key)
-    return out.select(*keys, "sessions", "race_session_key", "winner", "pole")
+    return out.select("meeting_key", "sessions", "race_session_key", "winner", "pole")
 
 
 def pole_to_win(summary: DataFrame, sessions: DataFrame) -> DataFrame:
