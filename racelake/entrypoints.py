@@ -435,13 +435,17 @@ def bronze_compaction(spark, root):
     return run(spark, _raw(spark, root), scratch_folder(spark, "compacted"))
 
 
-def silver_laps_incremental_merge(spark, root, batches_per_commit: int = 4):
-    """Upsert landing batches of laps into a keyed table, batch by batch; the merged silver laps."""
+def silver_laps_incremental_merge(spark, root, commits: int = 6):
+    """Upsert landing batches of laps into a keyed table in batch order; the merged silver laps.
+
+    The landed batches are applied oldest first, spread over ``commits``
+    commits; the result equals a full rebuild of silver laps.
+    """
     from racelake.jobs.merge import KeyedUpsertTable
 
     ensure_utc(spark)
     table = KeyedUpsertTable(spark, scratch_folder(spark, "laps_merge"), "laps")
-    table.apply(read_raw(spark, root, "laps"), batches_per_commit=batches_per_commit)
+    table.apply(read_raw(spark, root, "laps"), target_commits=commits)
     return table.silver().select("session_key", "driver_number", "lap_number", "lap_duration")
 
 
