@@ -502,3 +502,15 @@ def pit_strategy_clusters(spark, root):
 
     lake = _lake(spark, root)
     return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions))
+
+
+def constructor_standings(spark, root):
+    """Constructors' table per season: points of each team's race entries, dense-ranked."""
+    lake = _lake(spark, root)
+    return season.constructor_standings(lake.race_results, lake.sessions, lake.drivers)
+
+
+def team_pace_by_circuit(spark, root):
+    """Race lap pace per team and circuit: laps, exact median, spread and fastest lap."""
+    lake = _lake(spark, root)
+    return season.team_pace_by_circuit(lake.laps, lake.sessions, lake.drivers)

@@ -231,3 +231,48 @@ def team_pit_ranking(sessions: DataFrame, pit_stops: DataFrame, dim: DataFrame)
     ranked = agg.select("team_name", "total_pit_stops", mean_r3_millis(F.col("_ms"), F.col("_n")).alias("avg_pit_seconds"))
     w = Window.orderBy(F.col("avg_pit_seconds").asc_nulls_last(), F.col("team_name").asc_nulls_first())
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def team_key(team: F.Column) -> F.Column:
+    """One key per team whatever the landed case and padding (``'Vendra Team '`` and ``'VENDRA TEAM'``)."""
+    return F.upper(F.trim(team))
+
+
+def constructor_standings(results: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Constructors' table: points per season and team, the team being the entry's team in that race.
+
+    Unlike the driver summary, a driver's points go to the team they drove for
+    in that race, not their latest team. Team names are compared without case
+    and padding; entries without a team are left out.
+    """
+    s = scored_results(results, sessions)
+    entry = drivers.filter(F.col("team_name").isNotNull()).select(
+        "session_key", "driver_number", team_key(F.col("team_name")).alias("team")
+    )
+    totals = s.join(entry, ["session_key", "driver_number"], "inner").groupBy("year", "team").agg(
+        F.sum("points").cast("bigint").alias("points"),
+        F.count_if(F.col("final_position") == 1).alias("wins"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    w = Window.partitionBy("year").orderBy(F.col("points").desc(), F.col("wins").desc())
+    return totals.withColumn("rank", F.dense_rank().over(w).cast("int"))
+
+
+def team_pace_by_circuit(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Race pace per team and circuit: valid race laps, exact median and spread of lap time.
+
+    The team is the entry's team in that race (case and padding ignored).
+    """
+    rs = races(sessions).select("session_key", "circuit_short_name")
+    entry = drivers.filter(F.col("team_name").isNotNull()).select(
+        "session_key", "driver_number", team_key(F.col("team_name")).alias("team")
+    )
+    rl = laps.select("session_key", "driver_number", "lap_duration").join(rs, "session_key", "inner").join(
+        entry, ["session_key", "driver_number"], "inner"
+    )
+    return rl.groupBy("team", "circuit_short_name").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.percentile("lap_duration", 0.5).alias("median_lap_seconds"),
+        F.stddev_samp("lap_duration").alias("stddev_lap_seconds"),
+        F.min("lap_duration").alias("fastest_lap_seconds"),
+    )
