@@ -53,15 +53,19 @@ def cluster_columns(entity: Entity) -> list[str]:
     return [c for c in ("session_key", "driver_number") if c in entity.key]
 
 
-def latest_copies(raw: DataFrame, entity: Entity, keep_extras: bool = False) -> DataFrame:
+def latest_copies(raw: DataFrame, entity: Entity, keep_extras: bool = False, cluster: bool = False) -> DataFrame:
     """Newest copy per typed key, lineage kept, no value filter.
 
-    Raw rows are hash-partitioned on the session and driver before typing, so
-    parsing runs after the exchange on every core and the per-driver models
-    downstream need no second shuffle.
+    By default each task first keeps only its newest copy of every key (a
+    partial group limit before the shuffle), so a record landed many times
+    costs one row in the exchange however many copies it has. With
+    ``cluster=True`` the raw rows are hash-partitioned on session and driver
+    instead: typing then runs after the exchange and per-driver models reuse
+    the partitioning, but every copy crosses the network.
     """
-    clustered = raw.repartition(*cluster_columns(entity))
-    return latest_per_key(conform(clustered, entity, keep_extras=keep_extras), entity.key, LINEAGE)
+    if cluster:
+        raw = raw.repartition(*cluster_columns(entity))
+    return latest_per_key(conform(raw, entity, keep_extras=keep_extras), entity.key, LINEAGE)
 
 
 def normalise(df: DataFrame, entity: Entity) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 
 from racelake import entrypoints as E
 from racelake.lake import Lake
-from racelake.plans import gold
+from racelake.plans import gold, silver
 from racelake.sources.landing import read_raw
+from racelake.specs import ENTITIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -57,16 +58,22 @@ def test_no_pairwise_joins_and_no_python(spark, data_dir, name):
     assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_newest_copy_is_a_limited_window(lake):
+def test_copies_are_ranked_before_the_shuffle(lake):
+    """Each task keeps its newest copy per key before the exchange, so repeated copies never cross it."""
     text = plan(lake.positions)
-    assert "WindowGroupLimit" in text
+    tree = text.split("\n\n")[0]
+    order = [line.strip(" :+-") for line in tree.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    assert [o.split(" ")[0] for o in order] == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"], order
 
 
-def test_final_positions_share_one_shuffle(lake):
-    text = plan(gold.final_positions(lake.positions, lake.races))
+def test_clustered_silver_shares_one_shuffle(spark, data_dir):
+    raw = read_raw(spark, f"{data_dir}/sf0.001", "positions")
+    sessions = silver.silver_table(read_raw(spark, f"{data_dir}/sf0.001", "sessions"), "sessions")
+    clustered = silver.validated(silver.latest_copies(raw, ENTITIES["positions"], cluster=True),
+                                 ENTITIES["positions"]).select(*ENTITIES["positions"].names)
+    text = plan(gold.final_positions(clustered, gold.races(sessions)))
     exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
-    on_positions = [e for e in exchanges if "driver_number" in e]
-    assert len(on_positions) == 1, exchanges
+    assert len([e for e in exchanges if "driver_number" in e]) == 1, exchanges
 
 
 def test_season_filter_reaches_the_scan(spark, data_dir):
