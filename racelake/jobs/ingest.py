@@ -101,3 +101,41 @@ def seasons_in_feed(responses: DataFrame) -> list[int]:
 
 
 __all__ = ["STAMP_FORMAT", "detail_requests", "ingest_season", "report", "season_requests", "seasons_in_feed"]
+
+
+def retry_requests(pending: DataFrame, sessions_records: DataFrame) -> DataFrame:
+    """Detail requests for the pending feeds of failed races only, in fetch order.
+
+    ``pending`` is the per-race list of feeds still to fetch; the race's year
+    and meeting come from its landed session record.
+    """
+    races = sessions_records.select(*typed_fields(F.col("record"), ENTITIES["sessions"])).groupBy("session_key").agg(
+        F.max("year").alias("year"), F.max("meeting_key").alias("meeting_key")
+    )
+    order = F.array(*[F.lit(e) for e in DETAIL_ENDPOINTS])
+    todo = pending.filter(F.col("session_key").isNotNull()).select(
+        "session_key", F.explode("pending").alias("endpoint")
+    ).filter(F.col("endpoint").isin(*DETAIL_ENDPOINTS))
+    return todo.join(races, "session_key", "left").select(
+        "endpoint", F.concat(F.lit("session_key="), F.col("session_key").cast("string")).alias("query"),
+        "session_key", "year", "meeting_key", (F.array_position(order, F.col("endpoint")) - 1).alias("feed_order"),
+    ).orderBy("session_key", "feed_order")
+
+
+def retry_failed(
+    spark: SparkSession, transport, responses: DataFrame, landing_root: str, batch: str | None = None
+) -> DataFrame:
+    """Fetch again only the feeds a previous run did not land, land them and report every new response."""
+    from racelake.sources.feed import pending_after_failure
+
+    checkpoint_root(spark)
+    batch = batch or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    sessions_records = record_texts(responses.filter(F.col("endpoint") == ENTITIES["sessions"].endpoint))
+    reqs = retry_requests(pending_after_failure(responses), sessions_records)
+    det = transport.fetch_in_order(reqs).checkpoint(eager=True)
+    det_recs = record_texts(det)
+    for endpoint in DETAIL_ENDPOINTS:
+        entity = [e for e in ENTITIES.values() if e.endpoint == endpoint][0]
+        land_records(det_recs.filter(F.col("endpoint") == endpoint).select("record", "year", "meeting_key"),
+                     landing_root, entity.name, batch)
+    return report(det).select(*REPORT_COLUMNS)

@@ -98,3 +98,20 @@ def test_indented_array_layout(spark, scratch):
     got = df.collect()
     assert len(got) == 2 and {r.source_file for r in got} == {"laps/year=2024/round=07/20240401T101010.json"}
     assert str(got[0].ingested_at) == "2024-04-01 10:10:10"
+
+
+def test_retry_fetches_only_pending_feeds(spark, scratch):
+    from racelake.jobs.ingest import retry_failed
+    from racelake.sources.transport import HttpTransport
+
+    def api(url):
+        """An invented API that now answers every call, echoing the call in the record."""
+        return 200, json.dumps([{"driver_number": 5, "lap_number": 1, "call": url.split("/")[-1]}])
+
+    root = f"{scratch}/landing"
+    out = retry_failed(spark, HttpTransport("http://api.invalid", get=api), recorded(spark), root, batch="20250311T000000")
+    got = sorted((r.entity, r.session_key, r.status) for r in out.collect())
+    assert got == [("laps", 12, 200), ("pit_stops", 12, 200), ("positions", 12, 200)]
+    landed = [json.loads(r.value)["call"] for r in spark.read.text(f"{root}/laps").collect()]
+    assert landed == ["laps?session_key=12"]  # race 11 had nothing pending and was not called
+    assert os.path.isdir(f"{root}/laps/year=2025/round=1254/batch=20250311T000000")
