@@ -29,7 +29,7 @@ def compact(raw: dict[str, DataFrame], out_root: str) -> None:
 
 
 def read_compacted(spark: SparkSession, out_root: str, name: str, raw_schema: T.StructType) -> DataFrame:
-    """Read one compacted entity back; partition values keep their text."""
+    """Read one compacted entity back with its partition columns; partition values keep their text."""
     schema = T.StructType(list(raw_schema.fields) + PARTITIONS)
     return spark.read.schema(schema).parquet(f"{out_root.rstrip('/')}/{name}")
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from racelake.plans import gold, silver
 from racelake.jobs.tables import TableStore
-from racelake.sources.landing import read_json_landing, read_raw
+from racelake.sources.landing import read_compacted_landing, read_json_landing, read_raw
 from racelake.specs import ENTITIES, LINEAGE
 
 GOLD_TABLES = ["dim_drivers", "fct_race_results", "fct_pit_stop_analysis", "agg_driver_performance"]
@@ -32,9 +32,16 @@ COUNT_SCHEMA = T.StructType([
 
 
 def load_landings(spark: SparkSession, root: str, entity: str, season: int | None, source: str) -> DataFrame:
-    """Raw landings of one entity from columnar landing tables or JSON landing folders."""
+    """Raw landings of one entity.
+
+    ``table``: columnar landing tables; ``compacted``: the partitioned output
+    of the compaction job (season reads prune partitions); ``lines`` and
+    ``array``: JSON landing folders.
+    """
     if source == "table":
         return read_raw(spark, root, entity, season)
+    if source == "compacted":
+        return read_compacted_landing(spark, root, entity, season)
     if source in ("lines", "array"):
         return read_json_landing(spark, root, entity, season, layout=source)
     raise ValueError(f"unknown landing source {source!r}")

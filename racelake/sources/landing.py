@@ -37,6 +37,32 @@ def read_raw_tables(spark: SparkSession, root: str, season: int | None = None) -
     return {name: read_raw(spark, root, name, season) for name in ENTITIES}
 
 
+COMPACTED_PARTITIONS = [T.StructField("year", T.IntegerType()), T.StructField("round", T.StringType())]
+
+
+def read_compacted_landing(spark: SparkSession, root: str, entity: str, season: int | None = None) -> DataFrame:
+    """Landings rewritten as columnar files under ``{root}/{entity}/year=/round=``.
+
+    A season read is a partition filter on ``year``, so only that season's
+    folders are listed and scanned. Partition values keep their text.
+    """
+    spec = ENTITIES[entity]
+    schema = T.StructType(
+        spec.raw_schema.fields
+        + [T.StructField("ingested_at", T.TimestampType(), True), T.StructField("source_file", T.StringType(), True)]
+        + COMPACTED_PARTITIONS
+    )
+    try:
+        df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{entity}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return empty_raw(spark, spec)
+        raise
+    if season is not None:
+        df = df.filter(F.col("year") == int(season))
+    return df.drop("year", "round")
+
+
 def empty_raw(spark: SparkSession, entity: Entity) -> DataFrame:
     schema = T.StructType(
         entity.raw_schema.fields
@@ -99,4 +125,6 @@ def read_json_landing(
     )
 
 
-__all__ = ["LINEAGE", "RAW_TABLES", "empty_raw", "read_json_landing", "read_raw", "read_raw_tables"]
+__all__ = [
+    "LINEAGE", "RAW_TABLES", "empty_raw", "read_compacted_landing", "read_json_landing", "read_raw", "read_raw_tables",
+]

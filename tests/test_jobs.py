@@ -62,3 +62,24 @@ def test_compaction_keeps_every_row(spark, data_dir, scratch):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
         assert sum(v[1] for k, v in inv.items() if k[0] == name) == df.count()
     assert all(k[2] is None for k in inv if k[0] == "sessions")
+
+
+def test_season_read_from_compacted_landings_prunes_partitions(spark, data_dir, scratch):
+    import contextlib
+    import io
+
+    from racelake.sources.landing import read_compacted_landing
+
+    root = f"{data_dir}/sf0.01"
+    out = f"{scratch}/compacted"
+    bronze_compaction(spark, read_raw_tables(spark, root), out)
+    store = TableStore(spark, f"{scratch}/lake")
+    a = {r.entity: (r.raw_rows, r.silver_rows) for r in pipeline.bronze_to_silver(spark, root, store, "ta", 2024).collect()}
+    b = {r.entity: (r.raw_rows, r.silver_rows)
+         for r in pipeline.bronze_to_silver(spark, out, store, "tb", 2024, source="compacted").collect()}
+    assert a == b
+    assert rows(store.table("ta", "laps").collect()) == rows(store.table("tb", "laps").collect())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        read_compacted_landing(spark, out, "laps", 2024).explain()
+    assert "PartitionFilters: [isnotnull(year" in buf.getvalue() and "(year#" in buf.getvalue()
