@@ -35,6 +35,7 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded feed responses under ``root``."""
     ensure_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/feed_responses.parquet")
 
@@ -93,6 +94,7 @@ def silver_quarantine(spark, root):
 
 
 def raw_row_audit(spark, root):
+    """Rows per entity: landed, distinct typed keys after dedup, and surviving silver."""
     lake = _lake(spark, root)
     return audit.raw_row_audit({n: lake.raw(n) for n in ENTITIES})
 
@@ -123,38 +125,45 @@ def race_sessions(spark, root):
 # gold -----------------------------------------------------------------------
 
 def dim_drivers(spark, root):
+    """Publish the current-state driver dimension; presented in driver number order."""
     lake = _lake(spark, root)
     saved = _publish_one(spark, lake.dim_drivers, "dim_drivers", "gold")
     return saved.orderBy(F.col("driver_number").asc_nulls_first())
 
 
 def final_positions(spark, root):
+    """Last non-NULL position sample per race and driver."""
     return _lake(spark, root).final_positions
 
 
 def lap_stats(spark, root):
+    """Unrounded lap measures per race and driver over valid laps."""
     lake = _lake(spark, root)
     return gold.lap_stats(lake.laps, lake.races)
 
 
 def pit_stats(spark, root):
+    """Unrounded pit measures per race and driver over valid stops."""
     lake = _lake(spark, root)
     return gold.pit_stats(lake.pit_stops, lake.races)
 
 
 def fct_race_results(spark, root):
+    """Publish the race results fact; presented by race start, then final position."""
     lake = _lake(spark, root)
     saved = _publish_one(spark, lake.race_results, "fct_race_results", "gold")
     return gold.race_results_order(saved)
 
 
 def fct_pit_stop_analysis(spark, root):
+    """Publish stop statistics per latest team and circuit; fastest average first."""
     lake = _lake(spark, root)
     saved = _publish_one(spark, lake.pit_stop_analysis, "fct_pit_stop_analysis", "gold")
     return gold.pit_analysis_order(saved)
 
 
 def agg_driver_performance(spark, root):
+    """Publish the season driver summary; presented as a leaderboard by wins."""
     lake = _lake(spark, root)
     saved = _publish_one(spark, lake.driver_performance, "agg_driver_performance", "gold")
     return gold.leaderboard_order(saved)
@@ -176,11 +185,13 @@ def top_pit_crews(spark, root, n: int = 10):
 
 
 def team_pit_ranking(spark, root):
+    """Stops per latest team over all race stops, ranked by exact mean stop time."""
     lake = _lake(spark, root)
     return season.team_pit_ranking(lake.sessions, lake.pit_stops, lake.dim_drivers)
 
 
 def circuit_lap_ranking(spark, root):
+    """Race lap statistics per circuit, longest average lap first."""
     lake = _lake(spark, root)
     return laps.circuit_lap_ranking(lake.laps, lake.sessions).orderBy(F.col("avg_lap_seconds").desc())
 
@@ -223,48 +234,58 @@ def sql_leaderboard(spark, root):
 # lap analytics ---------------------------------------------------------------
 
 def theoretical_best_lap(spark, root):
+    """Best sectors summed versus the best lap, per session and driver."""
     return laps.theoretical_best_lap(_lake(spark, root).laps)
 
 
 def lap_consistency(spark, root):
+    """Spread of race laps per driver, without first and pit-out laps."""
     lake = _lake(spark, root)
     return laps.lap_consistency(lake.laps, lake.sessions)
 
 
 def lap_outliers(spark, root):
+    """Laps more than five median absolute deviations from their session's median."""
     return laps.lap_outliers(_lake(spark, root).laps)
 
 
 def stint_summary(spark, root):
+    """Stints between pit stops per race and driver, with length and pace."""
     lake = _lake(spark, root)
     return laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions)
 
 
 def pit_lane_loss(spark, root):
+    """In-lap plus out-lap minus twice the driver's median race lap, per race stop."""
     lake = _lake(spark, root)
     return laps.pit_lane_loss(lake.laps, lake.pit_stops, lake.sessions)
 
 
 def speed_trap_top(spark, root):
+    """The three highest speed-trap readings per session."""
     return laps.speed_trap_top(_lake(spark, root).laps)
 
 
 def fastest_laps_topk(spark, root):
+    """The five fastest race laps per circuit."""
     lake = _lake(spark, root)
     return laps.fastest_laps_topk(lake.laps, lake.sessions)
 
 
 def segment_status_counts(spark, root):
+    """Sector segment status codes per session and driver, from the newest lap copies."""
     latest = silver.latest_copies(_lake(spark, root).raw("laps"), ENTITIES["laps"], keep_extras=True)
     return laps.segment_status_counts(latest)
 
 
 def race_lap_chart(spark, root):
+    """Position at the start of each race lap, from the latest earlier sample."""
     lake = _lake(spark, root)
     return laps.race_lap_chart(lake.laps, lake.positions, lake.sessions)
 
 
 def position_changes(spark, root):
+    """Places gained and lost between consecutive samples, per race and driver."""
     lake = _lake(spark, root)
     return laps.position_changes(lake.positions, lake.sessions)
 
@@ -272,52 +293,62 @@ def position_changes(spark, root):
 # season analytics -------------------------------------------------------------
 
 def championship_standings(spark, root):
+    """Points and wins per season and driver, dense-ranked."""
     lake = _lake(spark, root)
     return season.championship_standings(lake.race_results, lake.sessions)
 
 
 def championship_progression(spark, root):
+    """Cumulative points and standing of every driver after each race of a season."""
     lake = _lake(spark, root)
     return season.championship_progression(lake.race_results, lake.sessions)
 
 
 def driver_form_evolution(spark, root):
+    """Race-by-race running average finish and change from the previous race."""
     return season.driver_form_evolution(_lake(spark, root).race_results)
 
 
 def teammate_head_to_head(spark, root):
+    """Teammate duels per season, team and pair of drivers."""
     lake = _lake(spark, root)
     return season.teammate_head_to_head(lake.race_results, lake.drivers)
 
 
 def grid_vs_finish(spark, root):
+    """Positions gained from the meeting's main qualifying to the race."""
     lake = _lake(spark, root)
     return season.grid_vs_finish(lake.sessions, lake.positions, lake.final_positions)
 
 
 def meeting_summary(spark, root):
+    """Per race weekend: sessions, the race, its winner and the pole sitter."""
     lake = _lake(spark, root)
     return season.meeting_summary(lake.sessions, lake.positions, lake.final_positions)
 
 
 def pole_to_win(spark, root):
+    """Per circuit: meetings with a pole sitter and a winner, and how many the pole won."""
     lake = _lake(spark, root)
     summary = season.meeting_summary(lake.sessions, lake.positions, lake.final_positions)
     return season.pole_to_win(summary, lake.sessions)
 
 
 def driver_team_history(spark, root):
+    """Type-2 history of each driver's team across sessions."""
     lake = _lake(spark, root)
     return season.driver_team_history(lake.drivers, lake.sessions)
 
 
 def driver_elo_rating(spark, root):
+    """Each driver's Elo rating after the last race, from a sequential fold over races."""
     from racelake.operators.fold import elo_ratings
 
     return elo_ratings(spark, _lake(spark, root).race_results)
 
 
 def driver_beat_rank(spark, root):
+    """PageRank over the who-finished-ahead graph of drivers."""
     from racelake.operators.graph import beat_pagerank
 
     return beat_pagerank(spark, _lake(spark, root).race_results)
@@ -331,27 +362,33 @@ def _raw(spark, root):
 
 
 def snapshot_copies(spark, root):
+    """Per entity: keys, copies, keys landed by several batches and keys whose values changed."""
     return audit.snapshot_copies(_raw(spark, root))
 
 
 def exact_duplicate_rows(spark, root):
+    """Rows landed twice verbatim, and the files holding them."""
     return audit.exact_duplicate_rows(_raw(spark, root))
 
 
 def late_arrivals(spark, root):
+    """Keys first landed after their session's first landing, and the largest delay."""
     return audit.late_arrivals(_raw(spark, root))
 
 
 def bronze_lineage(spark, root):
+    """Every landed position row with year, round and batch stamp read from its path."""
     ensure_utc(spark)
     return audit.bronze_lineage(read_raw(spark, root, "positions"))
 
 
 def bronze_partitions(spark, root):
+    """Landing partitions and batches per entity, with row counts."""
     return audit.bronze_partitions(_raw(spark, root))
 
 
 def session_completeness(spark, root):
+    """Which silver sessions have drivers, laps, pit stops and positions."""
     lake = _lake(spark, root)
     tables = {n: getattr(lake, n) for n in ("drivers", "laps", "pit_stops", "positions")}
     return audit.session_completeness(lake.sessions, tables)
@@ -360,6 +397,7 @@ def session_completeness(spark, root):
 # feed -----------------------------------------------------------------------
 
 def api_scan_sessions(spark, root):
+    """Typed session records from the sessions feed, in response order."""
     s = feed.scan_sessions(responses(spark, root))
     return s.orderBy("response_id", "element_index").select(
         "response_id", "session_key", "meeting_key", "session_type", "year", "date_end"
@@ -367,20 +405,24 @@ def api_scan_sessions(spark, root):
 
 
 def api_fanout_records(spark, root):
+    """Every successful detail response element as a compact JSON record tagged by entity."""
     return feed.fanout_records(responses(spark, root))
 
 
 def api_failures(spark, root):
+    """Failed API calls as rows."""
     return feed.failures(responses(spark, root))
 
 
 def feed_schema_drift(spark, root):
+    """Lap records of every successful laps response, aligned by name."""
     return feed.lap_records(responses(spark, root)).select(
         "session_key", "driver_number", "lap_number", "lap_duration", "is_pit_out_lap", "date_start"
     )
 
 
 def ingest_retry_failed(spark, root):
+    """Races whose last fetch failed, with the feeds still to fetch."""
     return feed.pending_after_failure(responses(spark, root))
 
 
@@ -404,6 +446,7 @@ def silver_to_gold(spark, root):
 
 
 def season_end_to_end(spark, root, season_: int = SEASON):
+    """Silver then gold for one season in its own namespaces; the season's driver summary."""
     ensure_utc(spark)
     store = _store(spark, "lake")
     out = pipeline.season_end_to_end(spark, root, store, season_, f"q{unique_suffix()}_")
@@ -412,6 +455,7 @@ def season_end_to_end(spark, root, season_: int = SEASON):
 
 
 def multi_season_gold(spark, root):
+    """Gold per landed season in its own namespaces, combined into one summary."""
     ensure_utc(spark)
     store = _store(spark, "lake")
     return pipeline.multi_season_gold(spark, root, store, f"q{unique_suffix()}_")
@@ -452,6 +496,7 @@ def silver_laps_incremental_merge(spark, root, commits: int = 6):
 # approximate and sampled --------------------------------------------------------
 
 def approx_lap_quantiles(spark, root):
+    """Approximate lap-time quartiles per circuit over clean laps."""
     from racelake.plans import approx
 
     lake = _lake(spark, root)
@@ -459,6 +504,7 @@ def approx_lap_quantiles(spark, root):
 
 
 def approx_distinct_drivers(spark, root):
+    """Approximate distinct drivers sampled per circuit and year."""
     from racelake.plans import approx
 
     lake = _lake(spark, root)
@@ -466,6 +512,7 @@ def approx_distinct_drivers(spark, root):
 
 
 def heavy_hitter_drivers(spark, root):
+    """Drivers holding at least 5% of all landed position samples."""
     from racelake.plans import approx
 
     ensure_utc(spark)
@@ -473,6 +520,7 @@ def heavy_hitter_drivers(spark, root):
 
 
 def stratified_lap_sample(spark, root, fraction: float = 0.1):
+    """About ``fraction`` of the clean laps of every session, chosen by a hash of the lap key."""
     from racelake.plans import approx
 
     return approx.stratified_sample(
@@ -483,6 +531,7 @@ def stratified_lap_sample(spark, root, fraction: float = 0.1):
 # learned models ---------------------------------------------------------------
 
 def lap_time_model(spark, root):
+    """Lap-time regression on circuit, driver, lap number and pit-out flag; every lap scored."""
     from racelake.plans import learn
 
     lake = _lake(spark, root)
@@ -490,6 +539,7 @@ def lap_time_model(spark, root):
 
 
 def finish_position_model(spark, root):
+    """Finishing-position regression on grid, team and circuit; every entry scored."""
     from racelake.plans import learn
 
     lake = _lake(spark, root)
@@ -498,6 +548,7 @@ def finish_position_model(spark, root):
 
 
 def pit_strategy_clusters(spark, root):
+    """k-means clusters of race strategies by stops and stint lengths."""
     from racelake.plans import learn
 
     lake = _lake(spark, root)
