@@ -93,22 +93,37 @@ def read_json_landing(
     entity: str,
     season: int | None = None,
     layout: str = "lines",
+    infer: bool = False,
 ) -> DataFrame:
     """Records of one entity from a JSON landing folder, with lineage columns.
 
     ``layout="lines"`` reads JSON Lines part files (splittable); ``"array"``
-    reads one JSON array per ``*.json`` file. A missing folder gives an empty
-    typed table. ``source_file`` is the path from the entity folder down and
+    reads one JSON array per ``*.json`` file; ``"both"`` unions the two by
+    column name. By default the entity's declared schema is used; with
+    ``infer=True`` Spark infers the fields from all records (on the
+    executors) and the spec's columns are then aligned by name, absent ones
+    as NULL. A missing folder gives an empty typed table. ``source_file`` is the path from the entity folder down and
     ``ingested_at`` the batch stamp, taken from the path: the folder names
     never override record fields.
     """
     spec = ENTITIES[entity]
+    if layout == "both":
+        lines = read_json_landing(spark, root, entity, season, "lines", infer)
+        arrays = read_json_landing(spark, root, entity, season, "array", infer)
+        return lines.unionByName(arrays, allowMissingColumns=True)
     base = f"{root.rstrip('/')}/{entity}"
     path = f"{base}/year={int(season)}" if season is not None else base
-    reader = spark.read.schema(spec.landing_schema).option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+    if not infer:
+        reader = reader.schema(spec.landing_schema)
+    else:
+        # Scalars as text, so inference never widens a field the typing step casts anyway.
+        reader = reader.option("primitivesAsString", "true")
     if layout == "array":
         reader = reader.option("multiLine", "true").option("pathGlobFilter", "*.json")
-    elif layout != "lines":
+    elif layout == "lines":
+        reader = reader.option("pathGlobFilter", "part-*")
+    else:
         raise ValueError(f"unknown landing layout {layout!r}")
     try:
         df = reader.json(path)
@@ -116,6 +131,10 @@ def read_json_landing(
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_raw(spark, spec)
         raise
+    if infer:
+        present = set(df.columns)
+        df = df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in spec.landing_schema.fields], "_metadata")
     full_path = F.col("_metadata.file_path")
     rel = F.regexp_extract(full_path, rf"({entity}/year=.*)$", 1)
     return df.select(

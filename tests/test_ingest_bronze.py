@@ -115,3 +115,18 @@ def test_retry_fetches_only_pending_feeds(spark, scratch):
     landed = [json.loads(r.value)["call"] for r in spark.read.text(f"{root}/laps").collect()]
     assert landed == ["laps?session_key=12"]  # race 11 had nothing pending and was not called
     assert os.path.isdir(f"{root}/laps/year=2025/round=1254/batch=20250311T000000")
+
+
+def test_both_layouts_and_inferred_fields_align_by_name(spark, scratch):
+    root = f"{scratch}/mixed"
+    lines = f"{root}/laps/year=2024/round=07/batch=20240402T000000"
+    arrays = f"{root}/laps/year=2024/round=07"
+    os.makedirs(lines)
+    with open(f"{lines}/part-00000.txt", "w") as fh:
+        fh.write(json.dumps({"session_key": 1, "driver_number": 2, "lap_number": 5, "lap_duration": 70.5}) + "\n")
+    with open(f"{arrays}/20240401T101010.json", "w") as fh:
+        json.dump([{"session_key": 1, "driver_number": 2, "lap_number": 4.0, "st_speed": 301.5}], fh, indent=2)
+    for infer in (False, True):
+        df = read_json_landing(spark, root, "laps", 2024, layout="both", infer=infer)
+        got = sorted((r.lap_number, r.lap_duration, r.st_speed) for r in df.collect())
+        assert got == [(4, None, 301.5), (5, 70.5, None)], infer
