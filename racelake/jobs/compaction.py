@@ -20,10 +20,14 @@ PARTITIONS = [T.StructField("year", T.IntegerType()), T.StructField("round", T.S
 
 
 def compact(raw: dict[str, DataFrame], out_root: str) -> None:
-    """Write every entity's landings to ``{out_root}/{entity}/year=/round=``."""
+    """Write every entity's landings to ``{out_root}/{entity}/year=/round=``.
+
+    The target must not exist yet: compaction writes a new copy and never
+    removes earlier data.
+    """
     for name, df in raw.items():
         parts = df.withColumns({"year": landing_year("source_file"), "round": landing_round("source_file")})
-        parts.hint("rebalance", "year", "round").write.mode("overwrite").partitionBy("year", "round").parquet(
+        parts.hint("rebalance", "year", "round").write.mode("errorifexists").partitionBy("year", "round").parquet(
             f"{out_root.rstrip('/')}/{name}"
         )
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BROADCAST_MAX_NODES = 1_000_000
+
+
 def beat_pagerank(
     spark: SparkSession,
     results: DataFrame,
@@ -51,8 +54,10 @@ def beat_pagerank(
         x = spark.createDataFrame(
             [(k, (v / weights[k]) if weights[k] else 0.0) for k, v in ranks.items()], schema
         )
+        # One row per driver: broadcast while the vector is small, else a shuffle join.
+        side = F.broadcast(x) if n <= BROADCAST_MAX_NODES else x
         recv = (
-            prepared.join(F.broadcast(x), "node", "inner")
+            prepared.join(side, "node", "inner")
             .withColumn("_in", F.coalesce(F.sum("x").over(behind), F.lit(0.0)))
             .groupBy("node").agg(F.sum("_in").alias("inflow"))
         )
