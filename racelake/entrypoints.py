@@ -51,9 +51,7 @@ def _publish_one(spark: SparkSession, df: DataFrame, name: str, purpose: str) ->
 
 def _silver_job(spark: SparkSession, root: str, entity: str) -> DataFrame:
     lake = _lake(spark, root)
-    table = silver.silver_with_lineage(lake.raw(entity), entity)
-    saved = _publish_one(spark, table, entity, "silver")
-    return saved.select(*ENTITIES[entity].names)
+    return _publish_one(spark, silver.silver_table(lake.raw(entity), entity), entity, "silver")
 
 
 def silver_sessions(spark, root):

@@ -6,9 +6,7 @@ writes. ``silver_to_gold`` reads the saved silver tables back from the catalog
 and publishes the four gold tables. Every table is replaced whole, so a rerun
 over unchanged input leaves every table unchanged.
 
-Silver tables keep the chosen copy's lineage (``ingested_at``, ``source_file``)
-as trailing columns: the driver dimension breaks ties on it and incremental
-merges compare batches with it.
+Silver tables hold exactly the silver columns of their entity.
 """
 
 from __future__ import annotations
@@ -62,7 +60,7 @@ def bronze_to_silver(
         raw = load_landings(spark, landing_root, name, season, source)
         read_obs = Observation(f"raw_{namespace}_{name}")
         observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        table = silver.silver_with_lineage(observed, spec)
+        table = silver.silver_table(observed, spec)
         written = store.publish(table, namespace, name)
         counts.append((name, int(read_obs.get.get("rows", 0)), written))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
@@ -81,7 +79,7 @@ def silver_to_gold(spark: SparkSession, store: TableStore, silver_ns: str, gold_
     store.ensure_namespace(gold_ns)
     tables = silver_from_store(store, silver_ns)
     plain = {n: t.select(*ENTITIES[n].names) for n, t in tables.items()}
-    rows = [("dim_drivers", store.publish(gold.dim_drivers(tables["drivers"]), gold_ns, "dim_drivers"))]
+    rows = [("dim_drivers", store.publish(gold.dim_drivers(plain["drivers"]), gold_ns, "dim_drivers"))]
     dim = store.table(gold_ns, "dim_drivers")
     results = gold.fct_race_results(plain["sessions"], plain["positions"], plain["laps"], plain["pit_stops"], dim)
     rows.append(("fct_race_results", store.publish(results, gold_ns, "fct_race_results")))

@@ -35,10 +35,6 @@ class Lake:
     def drivers(self) -> DataFrame:
         return silver.silver_table(self.raw("drivers"), "drivers")
 
-    @cached_property
-    def drivers_with_lineage(self) -> DataFrame:
-        return silver.silver_with_lineage(self.raw("drivers"), "drivers")
-
     @cached_property
     def laps(self) -> DataFrame:
         return silver.silver_table(self.raw("laps"), "laps")
@@ -58,7 +54,7 @@ class Lake:
 
     @cached_property
     def dim_drivers(self) -> DataFrame:
-        return gold.dim_drivers(self.drivers_with_lineage)
+        return gold.dim_drivers(self.drivers)
 
     @cached_property
     def final_positions(self) -> DataFrame:

@@ -45,13 +45,15 @@ def of_races(facts: DataFrame, race_sessions: DataFrame) -> DataFrame:
     return facts.join(race_sessions.select("session_key"), "session_key", "left_semi")
 
 
-def dim_drivers(drivers_with_lineage: DataFrame) -> DataFrame:
-    """One row per driver from their highest session key (NULL lowest), then newest batch."""
-    picked = latest_per_key(
-        drivers_with_lineage.filter(F.col("driver_number").isNotNull()),
-        ["driver_number"],
-        ["session_key", "ingested_at", "source_file"],
-    )
+def dim_drivers(drivers: DataFrame) -> DataFrame:
+    """One row per driver from their highest session key (NULL lowest), then the newest batch.
+
+    Silver drivers hold one row per (session, driver), NULL session keys
+    included, so the highest session key already picks a single row; the
+    batch lineage, when present, only makes that explicit.
+    """
+    order = ["session_key"] + [c for c in ("ingested_at", "source_file") if c in drivers.columns]
+    picked = latest_per_key(drivers.filter(F.col("driver_number").isNotNull()), ["driver_number"], order)
     return picked.select(*DIM_COLUMNS)
 
 

@@ -83,3 +83,12 @@ def test_season_read_from_compacted_landings_prunes_partitions(spark, data_dir,
     with contextlib.redirect_stdout(buf):
         read_compacted_landing(spark, out, "laps", 2024).explain()
     assert "PartitionFilters: [isnotnull(year" in buf.getvalue() and "(year#" in buf.getvalue()
+
+
+def test_published_silver_tables_hold_exactly_the_silver_columns(spark, data_dir, scratch):
+    from racelake.specs import ENTITIES
+
+    store = TableStore(spark, f"{scratch}/lake")
+    pipeline.bronze_to_silver(spark, f"{data_dir}/sf0.001", store, "cols")
+    for name, spec in ENTITIES.items():
+        assert store.table("cols", name).schema == spec.silver_schema, name
