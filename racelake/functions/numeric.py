@@ -39,12 +39,14 @@ def to_millis(seconds: Column | str) -> Column:
 def half_up_div(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half away from zero to an integer.
 
-    Exact integer arithmetic; NULL when the denominator is 0 or NULL.
+    Exact: computed in ``decimal(38,0)``, where ``pos - (pos mod d)`` is an
+    exact multiple of ``d``. NULL when the denominator is 0 or NULL.
     """
-    twice_den = (denominator * 2).cast("bigint")
-    pos = (F.abs(numerator) * 2 + denominator).cast("bigint")
-    # pos - (pos mod d) is an exact multiple of d, so the quotient is exact.
-    magnitude = F.round((pos - F.pmod(pos, twice_den)) / twice_den).cast("bigint")
+    num = F.abs(numerator).cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,0)")
+    pos = num * 2 + den
+    twice = den * 2
+    magnitude = ((pos - F.pmod(pos, twice)) / twice).cast("bigint")
     return F.when(denominator > 0, F.when(numerator < 0, -magnitude).otherwise(magnitude))
 
 
