@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from racelake.config import checkpoint_root
-from racelake.functions.paths import STAMP_FORMAT
 from racelake.functions.timefmt import finished_before
 from racelake.sinks.bronze import land_records
 from racelake.sources.feed import OK, entity_of, record_texts, typed_fields
@@ -100,7 +99,9 @@ def seasons_in_feed(responses: DataFrame) -> list[int]:
     return sorted(r["y"] for r in years if r["y"] is not None)
 
 
-__all__ = ["STAMP_FORMAT", "detail_requests", "ingest_season", "report", "season_requests", "seasons_in_feed"]
+__all__ = [
+    "detail_requests", "ingest_season", "report", "retry_failed", "retry_requests", "season_requests", "seasons_in_feed",
+]
 
 
 def retry_requests(pending: DataFrame, sessions_records: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from racelake.functions.numeric import mean_r3_millis, to_millis
 from racelake.functions.scoring import race_points
 from racelake.operators.ranking import first_per_group
 from racelake.operators.sequence import running_by_chunks
-from racelake.plans.gold import races, to_millis
+from racelake.plans.gold import races
 
 SPRINT_NAME = "Sprint"
 
@@ -218,8 +219,6 @@ def driver_team_history(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def team_pit_ranking(sessions: DataFrame, pit_stops: DataFrame, dim: DataFrame) -> DataFrame:
     """Stops per latest team over all race stops, ranked by the exact mean stop time."""
-    from racelake.functions.numeric import mean_r3_millis
-
     rs = races(sessions).select("session_key")
     stops = pit_stops.join(rs, "session_key", "inner").join(dim.select("driver_number", "team_name"),
                                                             "driver_number", "left")
