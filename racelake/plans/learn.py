@@ -79,7 +79,7 @@ def finish_position_model(grid: DataFrame, results: DataFrame) -> DataFrame:
         estimator=reg,
         estimatorParamMaps=ParamGridBuilder().addGrid(reg.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build(),
         evaluator=RegressionEvaluator(labelCol="final_position", metricName="rmse"),
-        trainRatio=0.75, seed=13,
+        trainRatio=0.75, seed=13, parallelism=5,
     )
     model = Pipeline(stages=stages + [grid_search]).fit(data.filter(~F.col("held_out")))
     scored = model.transform(data)
