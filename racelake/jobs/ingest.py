@@ -9,6 +9,9 @@
    that order; a failure stops that race only, and other races go on;
 5. detail records land under ``{entity}/year=Y/round=NN/``;
 6. every response becomes a report row, failures included.
+
+A failed sessions call aborts the run after reporting it: without the full
+calendar no race is fetched.
 """
 
 from __future__ import annotations
@@ -82,6 +85,9 @@ def ingest_season(
         landing_root, "sessions", batch,
     )
     races = finished_race_list(sess_recs, as_of)
+    if sess.filter(F.col("status") != OK).limit(1).count() > 0:
+        # A failed calendar call aborts the run: no race is fetched, the failure is reported.
+        races = races.limit(0)
     det = transport.fetch_in_order(detail_requests(races)).checkpoint(eager=True)
     det_recs = record_texts(det)
     for endpoint in DETAIL_ENDPOINTS:

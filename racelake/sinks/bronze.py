@@ -4,7 +4,8 @@ Each record is written as the JSON text it arrived with, so unknown and nested
 fields and non-ASCII text survive. The round level holds the meeting key with
 at least two digits (``00`` when unknown) and is absent for sessions; the batch
 level holds the run's UTC stamp. Appends never touch earlier batches, and an
-empty batch writes no data file.
+empty batch writes nothing, not even a folder. Callers pass materialised
+(checkpointed) records, so the emptiness check costs no second fetch.
 """
 
 from __future__ import annotations
@@ -25,4 +26,6 @@ def land_records(records: DataFrame, root: str, entity: str, batch: str) -> None
     cols.append(F.lit(batch).alias("batch"))
     parts.append("batch")
     out = records.select(*cols)
+    if out.isEmpty():
+        return
     out.write.mode("append").partitionBy(*parts).option("compression", "none").text(f"{root.rstrip('/')}/{entity}")

@@ -130,3 +130,18 @@ def test_both_layouts_and_inferred_fields_align_by_name(spark, scratch):
         df = read_json_landing(spark, root, "laps", 2024, layout="both", infer=infer)
         got = sorted((r.lap_number, r.lap_duration, r.st_speed) for r in df.collect())
         assert got == [(4, None, 301.5), (5, 70.5, None)], infer
+
+
+def test_failed_calendar_call_aborts_the_run(spark, scratch):
+    rows = [
+        (1, "sessions", "year=2025", None, 500, None, '{"detail":"Internal Server Error"}'),
+        (2, "sessions", "year=2024", None, 200, None, json.dumps([{"session_key": 21, "session_type": "Race",
+                                                                   "year": 2024, "date_end": "2024-03-01T00:00:00Z"}])),
+        (3, "drivers", "session_key=21", 21, 200, None, json.dumps([{"driver_number": 1}])),
+    ]
+    rec = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    root = f"{scratch}/landing"
+    report = ingest_season(spark, RecordedTransport(rec), [2024, 2025], root, AS_OF, batch="20250312T000000")
+    got = sorted((r.response_id, r.status, r.landed) for r in report.collect())
+    assert got == [(1, 500, False), (2, 200, True)]
+    assert not os.path.exists(f"{root}/drivers")
