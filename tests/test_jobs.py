@@ -92,3 +92,12 @@ def test_published_silver_tables_hold_exactly_the_silver_columns(spark, data_dir
     pipeline.bronze_to_silver(spark, f"{data_dir}/sf0.001", store, "cols")
     for name, spec in ENTITIES.items():
         assert store.table("cols", name).schema == spec.silver_schema, name
+
+
+def test_season_end_to_end_twice_gives_the_same_rows(spark, data_dir):
+    from racelake import entrypoints
+
+    root = f"{data_dir}/sf0.001"
+    first = rows(entrypoints.season_end_to_end(spark, root).collect())
+    again = rows(entrypoints.season_end_to_end(spark, root).collect())
+    assert first == again and len(first) > 0
