@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from racelake.config import checkpoint_root
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEAT = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 1_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], max_repeat: float = MAX_REPEAT) -> list[float]:
@@ -119,6 +121,8 @@ def draw_blocks(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat:
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("text").alias("print"))
+    checkpoint_root(spark)
+    sized = sized.checkpoint()  # a few bytes a document, read four times below
     plan, n_rows = _plan(sized, weights, max_repeat, block_words)
     if plan.empty:
         return sized.selectExpr("*", "0L source_size", "0D target", "0L taken",
@@ -142,7 +146,7 @@ def draw_blocks(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat:
                     F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("last"),
                     F.coalesce("uses", F.lit(0)).alias("uses"))
     columns = ["doc_id", "source", "size", "print", "source_size", "target"]
-    taken = (pieces.join(uses, ["rank", "block"], "left").withColumn("part", part)
+    taken = (pieces.join(uses.hint("merge"), ["rank", "block"], "left").withColumn("part", part)
              .groupBy(*columns, "rank", "start")
              .agg(F.expr("sum((part.last - part.first) * part.uses)").alias("taken"), F.array_sort(F.collect_list("part")).alias("parts")))
     none = ranked.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.lit(None).alias("parts"))
