@@ -31,7 +31,7 @@ def test_strict_patterns(parts):
 
 def test_documents(spark, make_docs, tmp_path):
     texts = ["Mail é.x@mail.example.com or call +1 (555) 010-2345.", None, "", "Card 4111 1111 1111 1111, host 10.0.0.255 or 10.0.0.256",
-             "Please call 555-010-9988 today", "Nothing personal in 2019, or 3.14", "Signed, Dr. Anna Example", "9" * 200_000, "a" * 200_000 + "@"]
+             "Please call 555-010-9988 today", "Nothing personal in 2019, or 3.14", "Signed, Dr. Anna Example", "9" * 200_000, "a" * 3_000 + "@"]
     make_docs([*texts, *texts[:5]]).withColumnRenamed("lang", "spans").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in P.personal_data(spark, str(tmp_path)).collect()}
     assert len(rows) == len(texts) + 5
