@@ -28,6 +28,7 @@ from racelake.llm.words import mix, signed, slices
 N = 4
 PERCENT = 85
 GROUP_ELEMENTS = 1_000_000
+BUCKET_ELEMENTS = 2_000_000
 COLUMNS = 4096
 
 
@@ -83,23 +84,67 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Record
             yield part, sets
 
 
-def _index(docs: DataFrame, n: int, percent: int, keys: bool) -> DataFrame:
-    """Per row of docs the size and a hash of its set, or one row per index key."""
+def _sizes(docs: DataFrame, n: int) -> DataFrame:
+    """Per row of docs the size and a hash of its set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _sets(batches, n):
+            prints = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(signed(prints))], names=["doc_id", "n_shingles", "print"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, print long")
+
+
+def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``key`` and ``doc_id`` of the index entries whose key occurs more than once.
+
+    Keys travel packed, by ranges of their value. A slice of documents sends each of
+    its keys once, however many of its documents hold it; those are known to share
+    it, and go along only to be returned.
+    """
+    packed = "bucket int, docs array<long>, counts array<int>, keys binary, known boolean"
+
+    def pack(ids: np.ndarray, owner: np.ndarray, keys: np.ndarray, bucket: int, known: bool) -> pa.RecordBatch:
+        docs_, counts = np.unique(owner, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([bucket], pa.int32()), pa.array([ids[docs_].tolist()], pa.list_(pa.int64())), pa.array([counts.tolist()], pa.list_(pa.int32())),
+             pa.array([keys.tobytes()], pa.binary()), pa.array([known])], names=["bucket", "docs", "counts", "keys", "known"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = Blocks(percent)
         for part, sets in _sets(batches, n):
-            sizes = np.array([len(s) for s in sets], np.int64)
-            if keys:
-                found = [cut.keys(s) for s in sets]
-                owner = np.repeat(np.arange(len(sets)), [len(k) for k in found])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(signed(np.concatenate(found)))], names=["doc_id", "key"])
-            else:
-                prints = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(signed(prints))], names=["doc_id", "n_shingles", "print"])
+            found = [cut.keys(s) for s in sets]
+            ids, keys = part.column(0).to_numpy(), np.concatenate(found)
+            owner = np.repeat(np.arange(len(sets)), [len(k) for k in found])
+            if not len(keys):
+                continue
+            _, first, at, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            again = np.flatnonzero(counts[at] > 1)
+            if len(again):
+                yield pack(ids, owner[again], keys[again], int(keys[0] % np.uint64(buckets)), True)
+            first.sort()
+            owner, keys = owner[first], keys[first]
+            bucket = (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                yield pack(ids, owner[order[a:b]], keys[order[a:b]], int(bucket[order[a]]), False)
+
+    def match(table: pa.Table) -> pa.Table:
+        known = np.repeat(table["known"].to_numpy(), [len(k) // 8 for k in table["keys"].to_pylist()])
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        counts = table["counts"].combine_chunks().flatten().to_numpy()
+        ids = np.repeat(table["docs"].combine_chunks().flatten().to_numpy(), counts)
+        new = np.flatnonzero(~known)
+        order = new[np.argsort(keys[new], kind="stable")]
+        same = keys[order][1:] == keys[order][:-1]
+        keep = known.copy()
+        keep[order[1:][same]] = True
+        keep[order[:-1][same]] = True
+        return pa.table({"key": signed(keys[keep]), "doc_id": ids[keep]})
 
-    schema = "doc_id long, key long" if keys else "doc_id long, n_shingles long, print long"
-    return docs.select("doc_id", "text").mapInArrow(rows, schema)
+    return docs.select("doc_id", "text").mapInArrow(send, packed).groupBy("bucket").applyInArrow(match, "key long, doc_id long")
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT, pivot: int = 0) -> np.ndarray:
@@ -156,14 +201,14 @@ def jaccard_components(docs: DataFrame, n: int = N, percent: int = PERCENT) -> D
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sized = _index(docs, n, percent, keys=False).checkpoint()
+    sized = _sizes(docs, n).checkpoint()
     full = sized.where("doc_id is not null and n_shingles > 0")
     classes = full.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("rep"))
     members = full.join(classes, ["n_shingles", "print"]).select("doc_id", "rep", "n_shingles").distinct().checkpoint()
 
-    entries = _index(docs.where("doc_id is not null"), n, percent, keys=True)
-    often = entries.groupBy("key").count().where("count > 1").select("key")
-    shared = (entries.join(often, "key").join(members.select("doc_id", "rep"), "doc_id")
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    entries = shared_keys(docs.where("doc_id is not null"), n, percent, 1 + total // BUCKET_ELEMENTS)
+    shared = (entries.join(members.select("doc_id", "rep"), "doc_id")
               .select("key", F.col("rep").alias("doc_id")).distinct().checkpoint())
     lists = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     weights = shared.join(lists, "key").groupBy("doc_id").agg(F.sum("n").alias("weight"))

@@ -51,6 +51,7 @@ def test_linked_sets_share_a_key(percent):
 
 def test_components_match_all_pairs(spark, make_docs, monkeypatch):
     monkeypatch.setattr(J, "GROUP_ELEMENTS", 1500)  # so that groups are dealt over several parts
+    monkeypatch.setattr(J, "BUCKET_ELEMENTS", 2000)
     rng = np.random.default_rng(1)
     texts = [None, "", " \n", "One two", "one TWO", "one", "a b c d", "A b c d\n"]
     for size in (8, 30, 60, 200):
