@@ -64,7 +64,7 @@ class Blocks:
                 salt = np.uint64((size_class << 40) + (turn << 32))
                 out.append(mix(np.add.reduceat(mix(values), starts) + mix(place[starts] + salt)))
                 # two sets could agree in empty blocks only, if both have that many: then both are cut anew
-                if blocks - len(starts) < blocks - differ:
+                if blocks - len(starts) < blocks - min(differ, blocks - 1):
                     break
         return np.concatenate(out)
 
