@@ -98,6 +98,7 @@ class Words:
         self.texts, self.starts, self.ends, self.hashes = texts, starts, ends, hashes
         self.bounds = np.searchsorted(starts, texts.offsets)
         self.counts = np.diff(self.bounds)
+        self._sums: np.ndarray | None = None
 
     def owner(self) -> np.ndarray:
         """The text that each word belongs to."""
@@ -112,12 +113,17 @@ class Words:
         total = len(self.hashes) - n + 1
         if total <= 0:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
-        up, down = _Tables.of(len(self.hashes) + 1)
-        sums = np.zeros(len(self.hashes) + 1, np.uint64)
-        np.cumsum(self.hashes * up[: len(self.hashes)], out=sums[1:])
         owner = self.owner()
-        at = np.flatnonzero(owner[: total] == owner[n - 1 :])
-        return mix((sums[at + n] - sums[at]) * down[at]), at
+        at = np.flatnonzero(owner[:total] == owner[n - 1 :])
+        return self.runs(at, at + n), at
+
+    def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of each range of consecutive words."""
+        up, down = _Tables.of(len(self.hashes) + 1)
+        if self._sums is None:
+            self._sums = np.zeros(len(self.hashes) + 1, np.uint64)
+            np.cumsum(self.hashes * up[: len(self.hashes)], out=self._sums[1:])
+        return mix((self._sums[end] - self._sums[first]) * down[first])
 
 
 def running(values: np.ndarray) -> np.ndarray:
