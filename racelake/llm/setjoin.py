@@ -1,6 +1,6 @@
 """Exact Jaccard join of word n-gram sets, up to connected components.
 
-A set is sorted by hash and cut into position blocks, one more than the number of
+A set is sorted by hash and cut into position blocks, more than the number of
 elements in which two linked sets of its size can differ. Linked sets therefore
 share a whole block, and an index list only ever holds sets with the same block:
 everything else is skipped without being read. Each list takes the set with the most
@@ -56,7 +56,10 @@ class Blocks:
         least = -(-self.percent * n // 100)  # the smallest set it can link with
         out = []
         for size_class in range(bisect_right(self.lows, least) - 1, own + 1):
-            blocks = self.most_different(self.lows[size_class + 1] - 1) + 1
+            largest = self.lows[size_class + 1] - 1
+            most = max(1, self.most_different(largest))
+            # one block more than can differ, and some for those that stay empty
+            blocks = most + 3 + int(np.ceil(2 * most * np.exp(-largest / most)))
             for turn in range(64):
                 values = elements if not turn else np.sort(mix(elements + np.uint64(turn)))
                 place = ((values >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
@@ -64,7 +67,7 @@ class Blocks:
                 salt = np.uint64((size_class << 40) + (turn << 32))
                 out.append(mix(np.add.reduceat(mix(values), starts) + mix(place[starts] + salt)))
                 # two sets could agree in empty blocks only, if both have that many: then both are cut anew
-                if blocks - len(starts) < blocks - min(differ, blocks - 1):
+                if blocks - len(starts) < blocks - min(differ, most):
                     break
         return np.concatenate(out)
 
