@@ -106,7 +106,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = vectors.select("vec_id", "embedding")
     classes = (usable(rows).groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight"))
                .checkpoint())
-    if classes.isEmpty():
+    total = classes.count()
+    if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes = leading_axes(classes, LEADING)
     cell = float(np.sqrt(2 - 2 * cosine))
@@ -131,7 +132,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     order = [F.col("cells")[i] for i in range(axes.shape[1])]
     projected = classes.mapInPandas(project, "embedding array<float>, rep long, weight long, cells array<int>")
-    blocks = (projected.repartitionByRange(*order, "rep").sortWithinPartitions(*order, "rep")
+    # full blocks, however many partitions the session shuffles to: the pairs grow with the square of their number
+    blocks = (projected.repartitionByRange(*order, "rep").coalesce(1 + total // (4 * BLOCK)).sortWithinPartitions(*order, "rep")
               .mapInPandas(cut, "block long, low array<double>, high array<double>, ids array<long>, weights array<long>, rows binary").checkpoint())
     # blocks meet in the cells of the first axis that they cover, each pair in the first cell that both cover or touch
     first = lambda end: F.floor(F.col(end)[0] / cell)
