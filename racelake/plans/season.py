@@ -197,7 +197,7 @@ def pole_to_win(summary: DataFrame, sessions: DataFrame) -> DataFrame:
 def driver_team_history(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Runs of one team per driver over sessions in date order (a type-2 history)."""
     d = drivers.filter(F.col("driver_number").isNotNull()).select("session_key", "driver_number", "team_name").join(
-        sessions.select("session_key", "date_start"), "session_key", "left"
+        sessions.select("session_key", "date_start"), "session_key"
     ).withColumn("_season", F.year("date_start"))
     order = ["date_start", "session_key"]
     seq = running_by_chunks(d, ["driver_number"], "_season", order, prev_cols=["team_name"], index_col="_i")

@@ -25,7 +25,7 @@ latest_drivers AS (
 silver_drivers AS (
   SELECT * FROM (SELECT session_key, meeting_key, driver_number, name_acronym, full_name, team_name, team_colour, country_code, headshot_url, ingested_at, source_file FROM latest_drivers) WHERE driver_number IS NOT NULL
 ),
-d AS (SELECT dr.driver_number, dr.team_name, s.date_start, dr.session_key FROM silver_drivers dr LEFT JOIN silver_sessions s ON s.session_key = dr.session_key),
+d AS (SELECT dr.driver_number, dr.team_name, s.date_start, dr.session_key FROM silver_drivers dr JOIN silver_sessions s ON s.session_key = dr.session_key),
 o AS (SELECT *, lag(team_name) OVER w AS prev, row_number() OVER w AS rn FROM d
       WINDOW w AS (PARTITION BY driver_number ORDER BY date_start NULLS FIRST, session_key NULLS FIRST)),
 f AS (SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM team_name THEN 1 ELSE 0 END)
