@@ -72,7 +72,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for part, texts in slices(batch):
                 words = texts.words()
-                bounds, lists = words.bounds, part.column(2)
+                bounds, lists = words.bounds, part.column("mixed")
                 owner = np.repeat(np.arange(part.num_rows), [len(x) for x in lists])
                 flat = lists.flatten()
                 first, last = flat.field(0).to_numpy(), flat.field(1).to_numpy()
@@ -84,7 +84,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     [part.column(0).take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(signed(words.runs(starts, starts + window)))],
                     names=["row", "at", "window"])
 
-    mixed = parsed.select("row", "text", F.filter("blocks", lambda b: b["mixed"]).alias("blocks")).where("size(blocks) > 0")
+    # all columns go along, so that Spark deals out the texts once for both uses of them
+    mixed = parsed.select(*docs.columns, F.filter("blocks", lambda b: b["mixed"]).alias("mixed")).where("size(mixed) > 0")
     windows = mixed.mapInArrow(boundaries, "row long, at int, window long")
     often = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.join(often, "window").groupBy("row").agg(F.collect_set("at").alias("single"))
