@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ SCHEMA = ("shard int, first long, n_ids long, block_sizes array<int>, planes arr
 def to_planes(ids: np.ndarray, pack: zstandard.ZstdCompressor) -> list[bytes]:
     """The compressed bit planes of a block, lowest bit first."""
     bits = int(ids.max()).bit_length() if len(ids) else 0
-    return [pack.compress(np.packbits((ids >> bit) & 1).tobytes()) for bit in range(bits)]
+    return [pack.compress(np.packbits((ids & np.uint32(1 << bit)) != 0).tobytes()) for bit in range(bits)]
 
 
 def from_planes(planes: list[bytes], size: int, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
@@ -85,18 +86,20 @@ def _tokens(path: str) -> WordTokens:
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # words that start with a space and end visibly keep their tokens when joined, which saves most of the call's cost
-        plain = [len(w) > 1 and w[0] == 32 and 32 < w[1] < 127 and 32 < w[-1] < 127 for w in words]
-        order = np.argsort(~np.array(plain, bool), kind="stable")
-        n = sum(plain)
-        groups = [order[i : min(i + JOINED, n)] for i in range(0, n, JOINED)] + [order[i : i + 1] for i in range(n, len(words))]
-        texts = [b"".join(words[i] for i in g).decode() for g in groups]
-        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        parts: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
-        for group, ids in zip(groups, found, strict=True):
-            cuts = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(words[i]) for i in group[:-1]]), "right") if len(group) > 1 else []
-            for i, part in zip(group, np.split(ids, cuts), strict=True):
-                parts[i] = part
-        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
+        plain = np.array([len(w) > 1 and w[0] == 32 and 32 < w[1] < 127 and 32 < w[-1] < 127 for w in words], bool)
+        order, n = np.argsort(~plain, kind="stable"), int(plain.sum())
+        ordered = [words[i] for i in order.tolist()]
+        texts = [b"".join(ordered[i : min(i + JOINED, n)]).decode() for i in range(0, n, JOINED)]
+        found = [e.ids for e in tokenizer.encode_batch_fast([*texts, *(w.decode() for w in ordered[n:])], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        # the tokens of the joined words end where the bytes of each word do
+        joined = ids[: sum(map(len, found[: len(texts)]))]
+        ends = np.searchsorted(np.cumsum(sizes[joined]), np.cumsum([len(w) for w in ordered[:n]], dtype=np.int64)) + 1
+        counts = np.concatenate([np.diff(ends, prepend=0), [len(f) for f in found[len(texts) :]]]).astype(np.int64)
+        back = np.argsort(order)
+        starts, counts = running(counts)[back], counts[back]
+        at = running(counts)
+        return ids[np.repeat(starts - at[:-1], counts) + np.arange(at[-1])], counts
 
     return WordTokens(encode, np.uint32)
 
