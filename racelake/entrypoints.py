@@ -542,7 +542,7 @@ def finish_position_model(spark, root):
 
     lake = _lake(spark, root)
     grid = season.grid_vs_finish(lake.sessions, lake.positions, lake.final_positions)
-    return learn.finish_position_model(grid, lake.race_results)
+    return learn.finish_position_model(grid, lake.race_results, lake.drivers)
 
 
 def pit_strategy_clusters(spark, root):
@@ -550,7 +550,8 @@ def pit_strategy_clusters(spark, root):
     from racelake.plans import learn
 
     lake = _lake(spark, root)
-    return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions))
+    return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions),
+                                       gold.pit_stats(lake.pit_stops, lake.races))
 
 
 def constructor_standings(spark, root):
@@ -563,3 +564,27 @@ def team_pace_by_circuit(spark, root):
     """Race lap pace per team and circuit: laps, exact median, spread and fastest lap."""
     lake = _lake(spark, root)
     return season.team_pace_by_circuit(lake.laps, lake.sessions, lake.drivers)
+
+
+def stint_pace_trend(spark, root):
+    """Lap-time slope of every race stint, in seconds per lap."""
+    lake = _lake(spark, root)
+    return laps.stint_pace_trend(lake.laps, lake.pit_stops, lake.sessions)
+
+
+def race_gaps(spark, root):
+    """Seconds behind the leader at the start of every race lap."""
+    lake = _lake(spark, root)
+    return laps.race_gaps(lake.laps, lake.sessions)
+
+
+def team_pit_trend(spark, root):
+    """Each team's mean stop time per race, and its running mean over the season."""
+    lake = _lake(spark, root)
+    return season.team_pit_trend(lake.sessions, lake.pit_stops, lake.drivers)
+
+
+def orphan_records(spark, root):
+    """Silver rows whose session or driver entry is missing, per session and driver."""
+    lake = _lake(spark, root)
+    return audit.orphan_records(lake.sessions, {n: getattr(lake, n) for n in ("drivers", "laps", "pit_stops", "positions")})

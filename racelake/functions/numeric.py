@@ -26,9 +26,9 @@ def whole_number(c: Column | str, to: str = "bigint") -> Column:
     """An integer sent as ``3`` or ``3.0`` reads as 3; ``3.5``, NaN or text give NULL."""
     c = _col(c)
     as_double = c.try_cast("double")
-    return F.when(
-        (~F.isnan(as_double)) & (F.floor(as_double) == as_double), as_double.try_cast(to)
-    )
+    whole = F.when((~F.isnan(as_double)) & (F.floor(as_double) == as_double), as_double.try_cast(to))
+    # text of digits alone is cast as it is: a double would change values above 2^53
+    return F.when(c.cast("string").rlike(r"^\s*[+-]?\d+\s*$"), c.cast("string").try_cast(to)).otherwise(whole)
 
 
 def to_millis(seconds: Column | str) -> Column:

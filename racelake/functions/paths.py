@@ -37,9 +37,9 @@ def batch_stamp(path: Column | str) -> Column:
     return F.when(text != "", F.try_to_timestamp(text, F.lit(STAMP_FORMAT)))
 
 
-def season_predicate(path: Column | str, season: int) -> Column:
-    """Rows landed under ``year={season}``."""
-    return _col(path).contains(f"/year={int(season)}/")
+def season_predicate(path: Column | str, entity: str, season: int) -> Column:
+    """Rows landed under ``{entity}/year={season}/``; a prefix, so that Parquet row groups of other seasons are skipped."""
+    return _col(path).startswith(f"{entity}/year={int(season)}/")
 
 
 def round_label(meeting_key: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racelake.functions.paths import batch_stamp, landing_round, landing_year
+from racelake.operators.stats import join_groups
 from racelake.plans import silver
 from racelake.specs import ENTITIES, LINEAGE
 
@@ -47,19 +48,19 @@ def snapshot_copies(raw: dict[str, DataFrame]) -> DataFrame:
         spec = ENTITIES[name]
         # Exact repeats are judged on the landed text; keys and values on typed values.
         copies = silver.conform(df.distinct(), spec, keep_extras=True)
-        if name == "sessions":
-            copies = copies.filter(F.col("session_key").isNotNull())
         values = [c for c in copies.columns if c not in spec.key and c not in LINEAGE]
         per_key = copies.groupBy(*spec.key).agg(
             F.count(F.lit(1)).alias("_copies"),
-            F.count_distinct(F.col("ingested_at")).alias("_batches"),
-            F.count_distinct(F.struct(*values)).alias("_versions"),
+            (F.min("ingested_at") != F.max("ingested_at")).alias("_again"),
+            (F.min(F.struct(*values)) != F.max(F.struct(*values))).alias("_changed"),
         )
+        # a session without a key is a copy of nothing, but a landed row all the same
+        keyed = F.col("session_key").isNotNull() if name == "sessions" else F.lit(True)
         frames.append(per_key.agg(
-            F.count(F.lit(1)).alias("keys"),
+            F.count_if(keyed).alias("keys"),
             F.sum("_copies").cast("bigint").alias("copies"),
-            F.count_if(F.col("_batches") > 1).alias("multi_copy_keys"),
-            F.count_if(F.col("_versions") > 1).alias("changed_keys"),
+            F.count_if(keyed & F.col("_again")).alias("multi_copy_keys"),
+            F.count_if(keyed & F.col("_changed")).alias("changed_keys"),
         ).select(F.lit(name).alias("entity"), "keys", "copies", "multi_copy_keys", "changed_keys"))
     return _union(frames)
 
@@ -81,11 +82,11 @@ def late_arrivals(raw: dict[str, DataFrame], entities: tuple[str, ...] = ("laps"
     frames = []
     for name in entities:
         spec = ENTITIES[name]
-        typed = silver.conform(raw[name], spec).filter(F.col("session_key").isNotNull())
+        typed = silver.conform(raw[name], spec)
         first_key = typed.groupBy(*spec.key).agg(F.min("ingested_at").alias("_key_first"))
-        first_session = typed.groupBy("session_key").agg(F.min("ingested_at").alias("_session_first"))
+        first_session = first_key.groupBy("session_key").agg(F.min("_key_first").alias("_session_first"))
         delay = F.unix_timestamp("_key_first") - F.unix_timestamp("_session_first")
-        late = first_key.join(first_session, "session_key", "inner").filter(
+        late = join_groups(first_key, first_session, ["session_key"]).filter(
             F.col("_key_first") > F.col("_session_first")
         )
         frames.append(late.groupBy("session_key").agg(
@@ -156,3 +157,20 @@ def silver_quarantine(raw: dict[str, DataFrame]) -> DataFrame:
             reason.alias("reason"),
         ))
     return _union(frames)
+
+
+def orphan_records(sessions: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Silver rows whose session, or else whose driver entry, is missing; counted per session and driver.
+
+    NULL keys match nothing. Rows are counted before the joins, so a busy driver costs one row.
+    """
+    known = sessions.select("session_key", F.lit(True).alias("_session"))
+    entered = tables["drivers"].select("session_key", "driver_number", F.lit(True).alias("_driver"))
+    frames = []
+    for name, df in tables.items():
+        counts = df.groupBy("session_key", "driver_number").agg(F.count(F.lit(1)).alias("rows"))
+        found = counts.join(known, "session_key", "left").join(entered, ["session_key", "driver_number"], "left")
+        missing = F.when(F.col("_session").isNull(), "session").when(F.col("_driver").isNull(), "driver")
+        frames.append(found.withColumn("missing", missing).filter(F.col("missing").isNotNull()).select(
+            F.lit(name).alias("entity"), "session_key", "driver_number", "missing", "rows"))
+    return _union(frames)

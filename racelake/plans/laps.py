@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions.numeric import to_millis
 from racelake.operators.ranking import top_n_per_group
-from racelake.operators.stats import group_median, median_and_mad
+from racelake.operators.stats import group_median, join_groups, median_and_mad
 from racelake.plans.gold import of_races, races
 
 RD = ["session_key", "driver_number"]
@@ -54,7 +54,7 @@ def lap_outliers(laps: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Laps more than ``threshold`` median absolute deviations from the session median."""
     stats = median_and_mad(laps.select("session_key", "driver_number", "lap_number", "lap_duration"),
                            ["session_key"], "lap_duration")
-    scored = laps.join(stats, "session_key", "inner").filter(
+    scored = join_groups(laps, stats, ["session_key"]).filter(
         (F.col("d") > 0) & (F.abs(F.col("lap_duration") - F.col("m")) > threshold * F.col("d"))
     )
     return scored.select(
@@ -63,8 +63,8 @@ def lap_outliers(laps: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def stint_summary(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Stints between pit stops per race and driver.
+def stint_laps(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Race laps with their ``stint`` and whether the driver stopped on them (``stop_lap``).
 
     Laps and stop laps are merged into one ordered event list per race and
     driver; a lap's stint is 1 plus the stops on earlier laps (a stop on lap p
@@ -72,15 +72,24 @@ def stint_summary(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) ->
     """
     rs = races(sessions)
     lap_ev = of_races(laps, rs).filter(F.col("lap_number").isNotNull()).select(
-        *RD, "lap_number", "lap_duration", F.lit(0).alias("_kind")
+        *RD, "lap_number", "lap_duration", "is_pit_out_lap", F.lit(0).alias("_kind")
     )
     stop_ev = of_races(pit_stops, rs).filter(F.col("lap_number").isNotNull()).select(
-        *RD, "lap_number", F.lit(None).cast("double").alias("lap_duration"), F.lit(1).alias("_kind")
+        *RD, "lap_number", F.lit(1).alias("_kind")
     )
-    w = Window.partitionBy(*RD).orderBy("lap_number", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    ev = lap_ev.unionByName(stop_ev).withColumn("_stops_before", F.coalesce(F.sum("_kind").over(w), F.lit(0)))
-    stints = ev.filter(F.col("_kind") == 0).withColumn("stint", (F.col("_stops_before") + 1).cast("int"))
-    return stints.groupBy(*RD, "stint").agg(
+    order = Window.partitionBy(*RD).orderBy("lap_number", "_kind")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    following = F.lead(F.struct("lap_number", "_kind")).over(order)
+    ev = lap_ev.unionByName(stop_ev, allowMissingColumns=True).withColumns({
+        "stint": (F.coalesce(F.sum("_kind").over(before), F.lit(0)) + 1).cast("int"),
+        "stop_lap": following.eqNullSafe(F.struct("lap_number", F.lit(1).alias("_kind"))),
+    })
+    return ev.filter(F.col("_kind") == 0).drop("_kind")
+
+
+def stint_summary(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Stints between pit stops per race and driver, with length and pace."""
+    return stint_laps(laps, pit_stops, sessions).groupBy(*RD, "stint").agg(
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),
         F.count(F.lit(1)).alias("laps"),
@@ -187,3 +196,33 @@ def circuit_lap_ranking(laps: DataFrame, sessions: DataFrame) -> DataFrame:
         F.percentile("lap_duration", 0.5).alias("median_lap_seconds"),
         F.min("lap_duration").alias("fastest_lap_seconds"),
     )
+
+
+def stint_pace_trend(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) -> DataFrame:
+    """How lap times change over a stint, in seconds per lap.
+
+    The slope is the median over all pairs of laps (Theil-Sen), so one lap under a red
+    flag hardly moves it. First laps, stop laps and pit-out laps are slow by nature and
+    left out. A stint's pairs are bounded by the length of a race.
+    """
+    steady = stint_laps(laps, pit_stops, sessions).filter(
+        (F.col("lap_number") != 1) & ~F.col("stop_lap") & ~F.coalesce("is_pit_out_lap", F.lit(False))
+    )
+    runs = steady.groupBy(*RD, "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.array_sort(F.collect_list(F.struct("lap_number", "lap_duration"))).alias("_run")
+    ).filter(F.col("laps") >= 2)
+    slopes = F.array_sort(F.flatten(F.transform("_run", lambda a, i: F.transform(
+        F.slice("_run", i + 2, F.size("_run")),
+        lambda b: (b["lap_duration"] - a["lap_duration"]) / (b["lap_number"] - a["lap_number"]),
+    ))))
+    n = F.size("_slopes")
+    middle = (F.get("_slopes", F.floor((n - 1) / 2).cast("int")) + F.get("_slopes", F.floor(n / 2).cast("int"))) / 2
+    return runs.withColumn("_slopes", slopes).select(*RD, "stint", "laps", middle.alias("slope"))
+
+
+def race_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Seconds behind the first car at the start of each race lap, compared on the lap number."""
+    started = race_laps(laps, sessions).filter(F.col("lap_number").isNotNull() & F.col("date_start").isNotNull())
+    at = F.unix_micros("date_start")
+    first = F.min(at).over(Window.partitionBy("session_key", "lap_number"))
+    return started.select(*RD, "lap_number", ((at - first) / 1e6).alias("gap_seconds"))

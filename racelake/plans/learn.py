@@ -25,12 +25,12 @@ def split_flag(key: list[str], test_share: float = 0.2, seed: int = 7) -> F.Colu
     return h < F.lit(int(test_share * 1000))
 
 
-def lap_time_model(laps: DataFrame, sessions: DataFrame, max_lap_seconds: float = 300.0) -> DataFrame:
+def lap_time_model(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Predict a lap's duration from circuit, driver, lap number and pit-out flag.
 
     A linear model on one-hot circuit and driver plus lap number and pit-out.
-    Red-flag laps (over ``max_lap_seconds``) are kept out of training only;
-    every held-out lap is scored.
+    The Huber loss keeps the few laps under red flags from bending the fit, so
+    it trains on all laps but the held-out ones; every lap is scored.
     """
     circuits = sessions.select("session_key", "circuit_short_name")
     data = laps.join(circuits, "session_key", "inner").select(
@@ -44,22 +44,27 @@ def lap_time_model(laps: DataFrame, sessions: DataFrame, max_lap_seconds: float
         StringIndexer(inputCols=["circuit", "driver"], outputCols=["circuit_i", "driver_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["circuit_i", "driver_i"], outputCols=["circuit_v", "driver_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["circuit_v", "driver_v", "lap_no", "pit_out"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="lap_duration", regParam=0.01),
+        LinearRegression(featuresCol="features", labelCol="lap_duration", regParam=0.01, loss="huber"),
     ]
-    train = data.filter(~F.col("held_out") & (F.col("lap_duration") <= max_lap_seconds))
+    train = data.filter(~F.col("held_out"))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data)
     return scored.select("session_key", "driver_number", "lap_number", "circuit", "lap_duration",
                          F.col("prediction").alias("predicted_seconds"), "held_out")
 
 
-def finish_position_model(grid: DataFrame, results: DataFrame) -> DataFrame:
+def finish_position_model(grid: DataFrame, results: DataFrame, drivers: DataFrame | None = None) -> DataFrame:
     """Predict the race finishing position from grid position, team and circuit.
 
+    With ``drivers`` the team is the one entered in that race; else it is that of ``results``.
+
     A ridge-regularised linear model whose penalty is chosen on a validation
     split of the training rows: with little signal the chosen penalty is large
     and the model stays near the mean finish instead of fitting noise.
     """
+    if drivers is not None:
+        entry = drivers.select("session_key", "driver_number", F.upper(F.trim("team_name")).alias("team_name"))
+        results = results.drop("team_name").join(entry, ["session_key", "driver_number"], "left")
     data = grid.join(
         results.select("session_key", "driver_number", "team_name", "circuit_short_name"),
         ["session_key", "driver_number"], "inner",
@@ -88,20 +93,22 @@ def finish_position_model(grid: DataFrame, results: DataFrame) -> DataFrame:
                          F.col("prediction").alias("predicted_position"), "held_out")
 
 
-def strategy_features(stints: DataFrame) -> DataFrame:
+def strategy_features(stints: DataFrame, stops: DataFrame) -> DataFrame:
     """Per race and driver: stops, stint count and the mean, first and longest stint length."""
-    return stints.groupBy("session_key", "driver_number").agg(
-        (F.count(F.lit(1)) - 1).cast("double").alias("stops"),
+    lengths = stints.groupBy("session_key", "driver_number").agg(
         F.avg("laps").alias("mean_stint"),
         F.min_by("laps", "stint").cast("double").alias("first_stint"),
         F.max("laps").cast("double").alias("longest_stint"),
         F.sum("laps").cast("double").alias("race_laps"),
     )
+    made = stops.select("session_key", F.col("driver_number").alias("_driver"), F.col("total_pit_stops").cast("double").alias("stops"))
+    same = (lengths["session_key"] == made["session_key"]) & F.col("driver_number").eqNullSafe(F.col("_driver"))
+    return lengths.join(made, same, "left").select(lengths["*"], F.coalesce("stops", F.lit(0.0)).alias("stops"))
 
 
-def pit_strategy_clusters(stints: DataFrame, k: int = 4, seed: int = 3) -> DataFrame:
+def pit_strategy_clusters(stints: DataFrame, stops: DataFrame, k: int = 4, seed: int = 3) -> DataFrame:
     """Cluster race strategies (stops and stint lengths) with k-means on standardised features."""
-    feats = strategy_features(stints)
+    feats = strategy_features(stints, stops)
     cols = ["stops", "mean_stint", "first_stint", "longest_stint"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

@@ -275,3 +275,23 @@ def team_pace_by_circuit(laps: DataFrame, sessions: DataFrame, drivers: DataFram
         F.stddev_samp("lap_duration").alias("stddev_lap_seconds"),
         F.min("lap_duration").alias("fastest_lap_seconds"),
     )
+
+
+def team_pit_trend(sessions: DataFrame, pit_stops: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Race by race, the mean stop time of each team's crew and its running mean over the season.
+
+    The team is the one the driver was entered for in that race, whatever the case and
+    padding of its name; stops without a known entry count under a NULL team.
+    """
+    rs = races(sessions).select("session_key", "date_start", F.year("date_start").alias("year"))
+    entry = drivers.select("session_key", "driver_number", F.lower(F.trim("team_name")).alias("team_name"))
+    stops = pit_stops.join(rs, "session_key").join(entry, ["session_key", "driver_number"], "left")
+    per_race = stops.groupBy("year", "team_name", "session_key", "date_start").agg(
+        F.count(F.lit(1)).alias("stops"), F.sum("pit_duration").alias("_seconds")
+    )
+    so_far = Window.partitionBy("year", "team_name").orderBy("date_start", "session_key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_race.select(
+        "year", "team_name", "session_key", "stops", (F.col("_seconds") / F.col("stops")).alias("avg_pit_seconds"),
+        (F.sum("_seconds").over(so_far) / F.sum("stops").over(so_far)).alias("running_avg_pit_seconds"),
+    )

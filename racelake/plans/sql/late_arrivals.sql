@@ -9,14 +9,14 @@ typed_positions AS (
 )
 SELECT 'laps' AS entity, k.session_key, count(*) AS late_keys,
        CAST(max(epoch(k.first_at) - epoch(s.first_at)) AS BIGINT) AS max_delay_seconds
-FROM (SELECT session_key, driver_number, lap_number, min(ingested_at) AS first_at FROM typed_laps WHERE session_key IS NOT NULL GROUP BY ALL) k
-JOIN (SELECT session_key, min(ingested_at) AS first_at FROM typed_laps WHERE session_key IS NOT NULL GROUP BY ALL) s
-  ON s.session_key = k.session_key
+FROM (SELECT session_key, driver_number, lap_number, min(ingested_at) AS first_at FROM typed_laps GROUP BY ALL) k
+JOIN (SELECT session_key, min(ingested_at) AS first_at FROM typed_laps GROUP BY ALL) s
+  ON s.session_key IS NOT DISTINCT FROM k.session_key
 WHERE k.first_at > s.first_at GROUP BY ALL
 UNION ALL
 SELECT 'positions' AS entity, k.session_key, count(*) AS late_keys,
        CAST(max(epoch(k.first_at) - epoch(s.first_at)) AS BIGINT) AS max_delay_seconds
-FROM (SELECT session_key, driver_number, date, min(ingested_at) AS first_at FROM typed_positions WHERE session_key IS NOT NULL GROUP BY ALL) k
-JOIN (SELECT session_key, min(ingested_at) AS first_at FROM typed_positions WHERE session_key IS NOT NULL GROUP BY ALL) s
-  ON s.session_key = k.session_key
+FROM (SELECT session_key, driver_number, date, min(ingested_at) AS first_at FROM typed_positions GROUP BY ALL) k
+JOIN (SELECT session_key, min(ingested_at) AS first_at FROM typed_positions GROUP BY ALL) s
+  ON s.session_key IS NOT DISTINCT FROM k.session_key
 WHERE k.first_at > s.first_at GROUP BY ALL

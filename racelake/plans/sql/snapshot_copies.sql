@@ -1,7 +1,7 @@
-SELECT 'sessions' AS entity, count(*) AS keys, CAST(sum(c) AS BIGINT) AS copies, count(*) FILTER (WHERE b > 1) AS multi_copy_keys,
-       count(*) FILTER (WHERE v > 1) AS changed_keys
+SELECT 'sessions' AS entity, count(session_key) AS keys, CAST(sum(c) AS BIGINT) AS copies, count(session_key) FILTER (WHERE b > 1) AS multi_copy_keys,
+       count(session_key) FILTER (WHERE v > 1) AS changed_keys
 FROM (SELECT session_key, count(*) AS c, count(DISTINCT ingested_at) AS b, count(DISTINCT row(meeting_key, session_name, session_type, circuit_key, circuit_short_name, country_name, location, year, date_start, date_end, extra)) AS v
-      FROM (SELECT session_key, meeting_key, session_name, session_type, circuit_key, circuit_short_name, country_name, location, year, CASE WHEN regexp_full_match(trim(date_start), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(trim(date_start), '(Z|[+-]\d{2}:\d{2})$') THEN trim(date_start) ELSE trim(date_start) || 'Z' END AS TIMESTAMPTZ)) END AS date_start, CASE WHEN regexp_full_match(trim(date_end), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(trim(date_end), '(Z|[+-]\d{2}:\d{2})$') THEN trim(date_end) ELSE trim(date_end) || 'Z' END AS TIMESTAMPTZ)) END AS date_end, extra, ingested_at FROM (SELECT DISTINCT * FROM raw_sessions) WHERE session_key IS NOT NULL) GROUP BY ALL)
+      FROM (SELECT session_key, meeting_key, session_name, session_type, circuit_key, circuit_short_name, country_name, location, year, CASE WHEN regexp_full_match(trim(date_start), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(trim(date_start), '(Z|[+-]\d{2}:\d{2})$') THEN trim(date_start) ELSE trim(date_start) || 'Z' END AS TIMESTAMPTZ)) END AS date_start, CASE WHEN regexp_full_match(trim(date_end), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(trim(date_end), '(Z|[+-]\d{2}:\d{2})$') THEN trim(date_end) ELSE trim(date_end) || 'Z' END AS TIMESTAMPTZ)) END AS date_end, extra, ingested_at FROM (SELECT DISTINCT * FROM raw_sessions)) GROUP BY ALL)
 UNION ALL
 SELECT 'drivers' AS entity, count(*) AS keys, CAST(sum(c) AS BIGINT) AS copies, count(*) FILTER (WHERE b > 1) AS multi_copy_keys,
        count(*) FILTER (WHERE v > 1) AS changed_keys

@@ -29,7 +29,7 @@ def read_raw(spark: SparkSession, root: str, entity: str, season: int | None = N
     """One columnar landing table; optionally only one season's landings."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{RAW_TABLES[entity]}.parquet")
     if season is not None:
-        df = df.filter(season_predicate("source_file", season))
+        df = df.filter(season_predicate("source_file", entity, season))
     return df
 
 
