@@ -3,8 +3,9 @@
 ``root`` is a folder holding the landing tables ``raw_sessions``,
 ``raw_drivers``, ``raw_laps``, ``raw_pit_stops``, ``raw_positions`` and the
 recorded feed ``feed_responses`` (one Parquet dataset each). Jobs that publish
-tables write them into a fresh folder and namespaces under the session's
-checkpoint folder, then return what they published.
+tables replace those of the same name in the session's catalog (``silver`` and
+``gold``, or ``silver_2024`` and ``gold_2024`` for a season), then return what they
+published.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.config import ensure_utc, scratch_folder, unique_suffix
+from racelake.config import ensure_utc, scratch_folder
 from racelake.jobs import pipeline
 from racelake.jobs.tables import TableStore
 from racelake.lake import Lake
@@ -22,6 +23,8 @@ from racelake.sources.landing import read_raw, read_raw_tables
 from racelake.specs import ENTITIES
 
 AS_OF = "2025-06-01T00:00:00Z"
+RECORDED_AT = "2025-12-29T00:00:00Z"
+REFRESHED_AT = "2024-11-01T00:00:00Z"
 SEASON = 2024
 
 
@@ -30,21 +33,16 @@ def _lake(spark: SparkSession, root: str, season_: int | None = None) -> Lake:
     return Lake(spark, root, season_)
 
 
-def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, purpose))
-
-
 def responses(spark: SparkSession, root: str) -> DataFrame:
     """The recorded feed responses under ``root``."""
     ensure_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/feed_responses.parquet")
 
 
-def _publish_one(spark: SparkSession, df: DataFrame, name: str, purpose: str) -> DataFrame:
-    store = _store(spark, purpose)
-    ns = f"{purpose}_{unique_suffix()}"
-    store.publish(df, ns, name)
-    return store.table(ns, name)
+def _publish_one(spark: SparkSession, df: DataFrame, name: str, namespace: str) -> DataFrame:
+    store = TableStore(spark)
+    store.publish(df, namespace, name)
+    return store.table(namespace, name)
 
 
 # silver ---------------------------------------------------------------------
@@ -88,7 +86,7 @@ def laps_latest_copy(spark, root):
 def silver_quarantine(spark, root):
     """Newest copies rejected by the silver rules, with the first failing rule."""
     lake = _lake(spark, root)
-    return _publish_one(spark, audit.silver_quarantine({n: lake.raw(n) for n in ENTITIES}), "quarantine", "quarantine")
+    return _publish_one(spark, audit.silver_quarantine({n: lake.raw(n) for n in ENTITIES}), "quarantine", "silver")
 
 
 def raw_row_audit(spark, root):
@@ -137,13 +135,13 @@ def final_positions(spark, root):
 def lap_stats(spark, root):
     """Unrounded lap measures per race and driver over valid laps."""
     lake = _lake(spark, root)
-    return gold.lap_stats(lake.laps, lake.races)
+    return gold.lap_stats(lake.race_laps)
 
 
 def pit_stats(spark, root):
     """Unrounded pit measures per race and driver over valid stops."""
     lake = _lake(spark, root)
-    return gold.pit_stats(lake.pit_stops, lake.races)
+    return gold.pit_stats(lake.race_pit_stops)
 
 
 def fct_race_results(spark, root):
@@ -201,8 +199,8 @@ LEADERBOARD_SQL = "SELECT * FROM {summary} ORDER BY wins DESC"
 
 
 def _gold_store(spark: SparkSession, root: str) -> tuple[TableStore, str, str]:
-    store = _store(spark, "lake")
-    silver_ns, gold_ns = pipeline.season_namespaces(None, f"q{unique_suffix()}_")
+    store = TableStore(spark)
+    silver_ns, gold_ns = pipeline.season_namespaces(None)
     pipeline.bronze_to_silver(spark, root, store, silver_ns)
     pipeline.silver_to_gold(spark, store, silver_ns, gold_ns)
     return store, gold_ns, silver_ns
@@ -429,16 +427,16 @@ def ingest_retry_failed(spark, root):
 def bronze_to_silver(spark, root, season_: int = SEASON):
     """Publish one season's five silver tables; rows read and written per entity."""
     ensure_utc(spark)
-    store = _store(spark, "lake")
-    silver_ns, _ = pipeline.season_namespaces(season_, f"q{unique_suffix()}_")
+    store = TableStore(spark)
+    silver_ns, _ = pipeline.season_namespaces(season_)
     return pipeline.bronze_to_silver(spark, root, store, silver_ns, season_)
 
 
 def silver_to_gold(spark, root):
     """Publish silver for all landings, then the four gold tables; rows per gold table."""
     ensure_utc(spark)
-    store = _store(spark, "lake")
-    silver_ns, gold_ns = pipeline.season_namespaces(None, f"q{unique_suffix()}_")
+    store = TableStore(spark)
+    silver_ns, gold_ns = pipeline.season_namespaces(None)
     pipeline.bronze_to_silver(spark, root, store, silver_ns)
     return pipeline.silver_to_gold(spark, store, silver_ns, gold_ns)
 
@@ -446,8 +444,8 @@ def silver_to_gold(spark, root):
 def season_end_to_end(spark, root, season_: int = SEASON):
     """Silver then gold for one season in its own namespaces; the season's driver summary."""
     ensure_utc(spark)
-    store = _store(spark, "lake")
-    out = pipeline.season_end_to_end(spark, root, store, season_, f"q{unique_suffix()}_")
+    store = TableStore(spark)
+    out = pipeline.season_end_to_end(spark, root, store, season_)
     return out.select("year", "driver_number", "team_name", "races_completed", "wins", "podiums",
                       "points_finishes", "avg_final_position")
 
@@ -455,18 +453,18 @@ def season_end_to_end(spark, root, season_: int = SEASON):
 def multi_season_gold(spark, root):
     """Gold per landed season in its own namespaces, combined into one summary."""
     ensure_utc(spark)
-    store = _store(spark, "lake")
-    return pipeline.multi_season_gold(spark, root, store, f"q{unique_suffix()}_")
+    store = TableStore(spark)
+    return pipeline.multi_season_gold(spark, root, store)
 
 
-def ingest_season(spark, root, as_of: str = AS_OF):
-    """Replay the recorded feed as the API: land sessions, then finished races' four feeds."""
+def ingest_season(spark, root, as_of: str = RECORDED_AT):
+    """Replay the recorded feed as the API: land the sessions, the finished races' feeds and whatever else was recorded."""
     from racelake.jobs.ingest import ingest_season as run, seasons_in_feed
     from racelake.sources.transport import RecordedTransport
 
     recorded = responses(spark, root)
     landing = scratch_folder(spark, "landing")
-    report = run(spark, RecordedTransport(recorded), seasons_in_feed(recorded), landing, as_of)
+    report = run(spark, RecordedTransport(recorded), seasons_in_feed(recorded), landing, as_of, recorded=recorded)
     return report
 
 
@@ -477,20 +475,34 @@ def bronze_compaction(spark, root):
     return run(spark, _raw(spark, root), scratch_folder(spark, "compacted"))
 
 
-def silver_laps_incremental_merge(spark, root, commits: int = 6):
-    """Upsert landing batches of laps into a keyed table in batch order; the merged silver laps.
-
-    The landed batches are applied oldest first, spread over ``commits``
-    commits; the result equals a full rebuild of silver laps.
-    """
+def silver_laps_incremental_merge(spark, root):
+    """Upsert the landing batches of laps one by one into a keyed table; the result equals a full rebuild."""
     from racelake.jobs.merge import KeyedUpsertTable
 
     ensure_utc(spark)
     table = KeyedUpsertTable(spark, scratch_folder(spark, "laps_merge"), "laps")
-    table.apply(read_raw(spark, root, "laps"), target_commits=commits)
+    table.apply(read_raw(spark, root, "laps"))
     return table.silver().select("session_key", "driver_number", "lap_number", "lap_duration")
 
 
+def results_refresh(spark, root, since: str = REFRESHED_AT):
+    """Publish the landings up to an instant, refresh with all of them, and return the race results that changed."""
+    from racelake.jobs import refresh
+
+    raw, store = _raw(spark, root), TableStore(spark)
+    first = {n: df.filter(F.col("ingested_at") < F.lit(since).cast("timestamp")) for n, df in raw.items()}
+    names = pipeline.season_namespaces(None)
+    refresh.publish(spark, first, store, *names)
+    return refresh.refresh(spark, raw, store, *names)
+
+
+def prune_superseded_copies(spark, root):
+    """Keep each landed record's latest copy and archive the rest; rows kept and archived per partition."""
+    from racelake.jobs import prune
+
+    return prune.prune_superseded_copies(spark, _raw(spark, root), scratch_folder(spark, "pruned"))
+
+
 # approximate and sampled --------------------------------------------------------
 
 def approx_lap_quantiles(spark, root):
@@ -551,7 +563,7 @@ def pit_strategy_clusters(spark, root):
 
     lake = _lake(spark, root)
     return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions),
-                                       gold.pit_stats(lake.pit_stops, lake.races))
+                                       gold.pit_stats(lake.race_pit_stops))
 
 
 def constructor_standings(spark, root):

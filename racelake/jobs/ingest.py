@@ -72,8 +72,13 @@ def ingest_season(
     landing_root: str,
     as_of=None,
     batch: str | None = None,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one ingest; returns one report row per response."""
+    """Run one ingest; returns one report row per response.
+
+    ``recorded`` holds the responses of a past run. Those that this run doesn't ask
+    for are landed and reported all the same.
+    """
     checkpoint_root(spark)
     batch = batch or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     sess = transport.fetch(season_requests(spark, seasons)).checkpoint(eager=True)
@@ -89,6 +94,12 @@ def ingest_season(
         # A failed calendar call aborts the run: no race is fetched, the failure is reported.
         races = races.limit(0)
     det = transport.fetch_in_order(detail_requests(races)).checkpoint(eager=True)
+    if recorded is not None:
+        asked = sess.select("response_id").union(det.select("response_id"))
+        calendar = sess_recs.select("season", *typed_fields(F.col("record"), ENTITIES["sessions"])).groupBy("session_key").agg(
+            F.max(F.coalesce("year", "season")).alias("year"), F.max("meeting_key").alias("meeting_key"))
+        rest = recorded.join(asked, "response_id", "left_anti").join(calendar, "session_key", "left")
+        det = det.unionByName(rest.withColumn("year", F.coalesce("year", F.year("fetched_at"))), allowMissingColumns=True).checkpoint()
     det_recs = record_texts(det)
     for endpoint in DETAIL_ENDPOINTS:
         entity = [e for e in ENTITIES.values() if e.endpoint == endpoint][0]

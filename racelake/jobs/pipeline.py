@@ -91,8 +91,9 @@ def silver_to_gold(spark: SparkSession, store: TableStore, silver_ns: str, gold_
 
 
 def season_namespaces(season: int | None, prefix: str = "") -> tuple[str, str]:
-    label = "all" if season is None else str(int(season))
-    return f"{prefix}silver_{label}", f"{prefix}gold_{label}"
+    """The silver and gold namespaces of one season, or of all landings."""
+    label = "" if season is None else f"_{int(season)}"
+    return f"{prefix}silver{label}", f"{prefix}gold{label}"
 
 
 def season_end_to_end(

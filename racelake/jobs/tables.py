@@ -1,7 +1,8 @@
 """Publishing tables into catalog namespaces.
 
-A table lives at ``{root}/{namespace}/{name}`` in the chosen format and is
-registered as ``namespace.name``. Publishing replaces data and schema, counts
+Without a ``root``, tables are managed by the session's catalog in its warehouse. With
+one, a table lives at ``{root}/{namespace}/{name}`` and is registered as
+``namespace.name``. Publishing replaces data and schema, counts
 the written rows with an ``Observation`` on the write itself (no second pass)
 and returns the saved table, so downstream steps read the table rather than
 recomputing its plan.
@@ -9,14 +10,17 @@ recomputing its plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from racelake.config import unique_suffix
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
         self.fmt = fmt
 
     def ensure_namespace(self, namespace: str) -> None:
@@ -30,12 +34,21 @@ class TableStore:
         self.ensure_namespace(namespace)
         obs = Observation(f"rows_{namespace}_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.format(self.fmt).mode("overwrite").option("path", self.location(namespace, name))
+        writer = observed.write.format(self.fmt).mode("overwrite")
+        if self.root:
+            writer = writer.option("path", self.location(namespace, name))
         if self.fmt == "delta":
             writer = writer.option("overwriteSchema", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
+        try:
+            writer.saveAsTable(f"`{namespace}`.`{name}`")
+        except AnalysisException as err:
+            if self.root or err.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # the table's place holds files that this catalog does not know: they stay, and the table goes beside them
+            beside = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{namespace}-{name}-{unique_suffix()}"
+            writer.option("path", beside).saveAsTable(f"`{namespace}`.`{name}`")
         return int(obs.get.get("rows", 0))
 
     def table(self, namespace: str, name: str) -> DataFrame:

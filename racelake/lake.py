@@ -47,6 +47,22 @@ class Lake:
     def positions(self) -> DataFrame:
         return silver.silver_table(self.raw("positions"), "positions")
 
+    # silver of race sessions, cut before copies are compared: the session is part of every key
+    def _of_races(self, entity: str) -> DataFrame:
+        return silver.silver_table(gold.of_races(self.raw(entity), self.races), entity)
+
+    @cached_property
+    def race_laps(self) -> DataFrame:
+        return self._of_races("laps")
+
+    @cached_property
+    def race_pit_stops(self) -> DataFrame:
+        return self._of_races("pit_stops")
+
+    @cached_property
+    def race_positions(self) -> DataFrame:
+        return self._of_races("positions")
+
     # gold -------------------------------------------------------------------
     @cached_property
     def races(self) -> DataFrame:
@@ -58,15 +74,15 @@ class Lake:
 
     @cached_property
     def final_positions(self) -> DataFrame:
-        return gold.final_positions(self.positions, self.races)
+        return gold.final_positions(self.race_positions)
 
     @cached_property
     def race_results(self) -> DataFrame:
-        return gold.fct_race_results(self.sessions, self.positions, self.laps, self.pit_stops, self.dim_drivers)
+        return gold.fct_race_results(self.sessions, self.race_positions, self.race_laps, self.race_pit_stops, self.dim_drivers, races_only=True)
 
     @cached_property
     def pit_stop_analysis(self) -> DataFrame:
-        return gold.fct_pit_stop_analysis(self.sessions, self.pit_stops, self.dim_drivers)
+        return gold.fct_pit_stop_analysis(self.sessions, self.race_pit_stops, self.dim_drivers)
 
     @cached_property
     def driver_performance(self) -> DataFrame:

@@ -28,11 +28,6 @@ RACE_TYPE = "Race"
 
 RACE_COLUMNS = ["session_key", "meeting_key", "circuit_short_name", "country_name", "date_start"]
 DIM_COLUMNS = ["driver_number", "name_acronym", "full_name", "team_name", "team_colour", "country_code", "headshot_url"]
-RESULT_COLUMNS = [
-    "session_key", "meeting_key", "circuit_short_name", "country_name", "date_start", "driver_number",
-    "name_acronym", "full_name", "team_name", "final_position", "total_laps", "fastest_lap_seconds",
-    "avg_lap_seconds", "total_race_time_seconds", "total_pit_stops", "fastest_pit_seconds", "avg_pit_seconds",
-]
 
 
 def races(sessions: DataFrame) -> DataFrame:
@@ -40,8 +35,10 @@ def races(sessions: DataFrame) -> DataFrame:
     return sessions.filter(F.col("session_type") == RACE_TYPE)
 
 
-def of_races(facts: DataFrame, race_sessions: DataFrame) -> DataFrame:
-    """Rows of race sessions only (a semi join on ``session_key``)."""
+def of_races(facts: DataFrame, race_sessions: DataFrame | None) -> DataFrame:
+    """Rows of race sessions only (a semi join on ``session_key``); None if the facts have no others."""
+    if race_sessions is None:
+        return facts
     return facts.join(race_sessions.select("session_key"), "session_key", "left_semi")
 
 
@@ -57,7 +54,7 @@ def dim_drivers(drivers: DataFrame) -> DataFrame:
     return picked.select(*DIM_COLUMNS)
 
 
-def final_positions(positions: DataFrame, race_sessions: DataFrame) -> DataFrame:
+def final_positions(positions: DataFrame, race_sessions: DataFrame | None = None) -> DataFrame:
     """Position of the last sample per race and driver.
 
     NULL dates rank earliest; equal instants go to the lower position.
@@ -72,7 +69,7 @@ def final_positions(positions: DataFrame, race_sessions: DataFrame) -> DataFrame
     return best.select("session_key", "driver_number", F.col("position").alias("final_position"))
 
 
-def lap_measures(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
+def lap_measures(laps: DataFrame, race_sessions: DataFrame | None = None) -> DataFrame:
     """Per race and driver: lap count, fastest lap and exact millisecond totals."""
     return (
         of_races(laps, race_sessions)
@@ -86,7 +83,7 @@ def lap_measures(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
     )
 
 
-def lap_stats(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
+def lap_stats(laps: DataFrame, race_sessions: DataFrame | None = None) -> DataFrame:
     """Unrounded lap measures per race and driver."""
     m = lap_measures(laps, race_sessions)
     return m.select(
@@ -96,7 +93,7 @@ def lap_stats(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
     )
 
 
-def pit_measures(pit_stops: DataFrame, race_sessions: DataFrame) -> DataFrame:
+def pit_measures(pit_stops: DataFrame, race_sessions: DataFrame | None = None) -> DataFrame:
     """Per race and driver: stop count (non-NULL lap numbers), fastest stop, totals."""
     return (
         of_races(pit_stops, race_sessions)
@@ -110,7 +107,7 @@ def pit_measures(pit_stops: DataFrame, race_sessions: DataFrame) -> DataFrame:
     )
 
 
-def pit_stats(pit_stops: DataFrame, race_sessions: DataFrame) -> DataFrame:
+def pit_stats(pit_stops: DataFrame, race_sessions: DataFrame | None = None) -> DataFrame:
     m = pit_measures(pit_stops, race_sessions)
     return m.select(
         "session_key", "driver_number", "total_pit_stops", "fastest_pit_seconds",
@@ -119,13 +116,18 @@ def pit_stats(pit_stops: DataFrame, race_sessions: DataFrame) -> DataFrame:
 
 
 def fct_race_results(
-    sessions: DataFrame, positions: DataFrame, laps: DataFrame, pit_stops: DataFrame, dim: DataFrame
+    sessions: DataFrame, positions: DataFrame, laps: DataFrame, pit_stops: DataFrame, dim: DataFrame,
+    races_only: bool = False,
 ) -> DataFrame:
-    """One row per race and driver with a final position, with lap, pit and driver measures."""
+    """One row per race and driver with a final position, with lap, pit and driver measures.
+
+    ``races_only`` says that the facts hold race sessions alone, which saves the cut.
+    """
     rs = races(sessions)
-    fin = final_positions(positions, rs)
-    lap = lap_measures(laps, rs)
-    pit = pit_measures(pit_stops, rs)
+    cut = None if races_only else rs
+    fin = final_positions(positions, cut)
+    lap = lap_measures(laps, cut)
+    pit = pit_measures(pit_stops, cut)
     keys = ["session_key", "driver_number"]
     joined = (
         fin.join(lap, keys, "left")

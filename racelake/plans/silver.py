@@ -13,7 +13,9 @@ than resurrecting an older valid one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +27,8 @@ from racelake.specs import ENTITIES, LINEAGE, Entity
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType)
 
 
-def conform(raw: DataFrame, entity: Entity, keep_extras: bool = False, lineage: bool = True) -> DataFrame:
-    """Typed projection of raw records; absent fields become typed NULLs."""
+def conform(raw: DataFrame, entity: Entity, keep_extras: bool = False, lineage: bool = True, also: Sequence[Column] = ()) -> DataFrame:
+    """Typed projection of raw records, and the columns ``also``; absent fields become typed NULLs."""
     present = set(raw.columns)
     raw_types = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
@@ -45,7 +47,7 @@ def conform(raw: DataFrame, entity: Entity, keep_extras: bool = False, lineage:
             cols.append(F.col(name).try_cast(dtype).alias(name))
     if lineage:
         cols += [F.col(c) for c in LINEAGE]
-    return raw.select(*cols)
+    return raw.select(*cols, *also)
 
 
 def cluster_columns(entity: Entity) -> list[str]:
@@ -88,10 +90,6 @@ def silver_table(raw: DataFrame, entity: Entity | str) -> DataFrame:
     return validated(latest_copies(raw, spec), spec).select(*spec.names)
 
 
-def silver_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: silver_table(df, name) for name, df in raw.items()}
-
-
 def silver_with_lineage(raw: DataFrame, entity: Entity | str) -> DataFrame:
     """Silver rows plus the chosen copy's ``ingested_at`` and ``source_file``."""
     spec = ENTITIES[entity] if isinstance(entity, str) else entity

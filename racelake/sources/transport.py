@@ -65,6 +65,7 @@ class HttpTransport:
         self.concurrency = concurrency
         self.timeout = timeout
         self.get = get
+        self.fetches = 0
 
     def _schema(self, requests: DataFrame) -> T.StructType:
         extra = [f for f in requests.schema.fields if f.name not in RESPONSE_SCHEMA.names]
@@ -92,6 +93,7 @@ class HttpTransport:
         schema = self._schema(requests)
         call = self._caller()
         names = schema.names
+        first_id, self.fetches = self.fetches << 48, self.fetches + 1  # ids of one fetch stay below 2^48
         ordered = requests.withColumn("_seq", F.monotonically_increasing_id())
         if stop_after_failure:
             ordered = ordered.repartition(self.concurrency, "session_key").sortWithinPartitions("session_key", "_seq")
@@ -101,7 +103,6 @@ class HttpTransport:
         def run(batches):
             failed = set()
             for pdf in batches:
-                rows = []
                 for rec in pdf.to_dict("records"):
                     key = rec.get("session_key")
                     if stop_after_failure and key in failed:
@@ -110,9 +111,7 @@ class HttpTransport:
                     if status != 200:
                         failed.add(key)
                     out = {k: v for k, v in rec.items() if k != "_seq"}
-                    out.update(status=status, body=body, fetched_at=at, response_id=int(rec["_seq"]))
-                    rows.append(out)
-                if rows:
-                    yield pd.DataFrame(rows)[names]
+                    out.update(status=status, body=body, fetched_at=at, response_id=first_id + int(rec["_seq"]))
+                    yield pd.DataFrame([out])[names]
 
         return ordered.mapInPandas(run, schema)
