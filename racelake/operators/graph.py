@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-BROADCAST_MAX_NODES = 1_000_000
-
-
 def beat_pagerank(
     spark: SparkSession,
     results: DataFrame,
@@ -31,7 +28,10 @@ def beat_pagerank(
     tolerance: float = 1e-10,
     max_iter: int = 1000,
 ) -> DataFrame:
-    """PageRank scores (summing to 1) of ``node`` over races ordered by ``position``."""
+    """PageRank scores (summing to 1) of ``node`` over races ordered by ``position``.
+
+    Raises an error if they still change by more than ``tolerance`` after ``max_iter`` iterations.
+    """
     r = results.filter(F.col(node).isNotNull() & F.col(position).isNotNull()).select(
         F.col(race).alias("race"), F.col(node).alias("node"), F.col(position).alias("pos")
     )
@@ -54,10 +54,8 @@ def beat_pagerank(
         x = spark.createDataFrame(
             [(k, (v / weights[k]) if weights[k] else 0.0) for k, v in ranks.items()], schema
         )
-        # One row per driver: broadcast while the vector is small, else a shuffle join.
-        side = F.broadcast(x) if n <= BROADCAST_MAX_NODES else x
         recv = (
-            prepared.join(side, "node", "inner")
+            prepared.join(x, "node", "inner")
             .withColumn("_in", F.coalesce(F.sum("x").over(behind), F.lit(0.0)))
             .groupBy("node").agg(F.sum("_in").alias("inflow"))
         )
@@ -67,6 +65,8 @@ def beat_pagerank(
         ranks = new
         if delta <= tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iter} iterations")
     prepared.unpersist()
     total = sum(ranks.values())
     out_schema = T.StructType([T.StructField(node, T.LongType()), T.StructField("score", T.DoubleType())])
