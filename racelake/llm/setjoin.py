@@ -28,6 +28,7 @@ from racelake.llm.words import mix, signed, slices
 N = 4
 PERCENT = 85
 GROUP_ELEMENTS = 1_000_000
+GROUP_SETS = 2_000
 BUCKET_ELEMENTS = 2_000_000
 COLUMNS = 4096
 
@@ -99,12 +100,13 @@ def _sizes(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, print long")
 
 
-def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
-    """``key`` and ``doc_id`` of the index entries whose key occurs more than once.
+def packed_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """The index entries of each slice of documents, packed by bucket.
 
-    Keys travel packed, by ranges of their value. A slice of documents sends each of
-    its keys once, however many of its documents hold it; those are known to share
-    it, and go along only to be returned.
+    Keys go to buckets by ranges of their value. A slice sends each of its keys once,
+    however many of its documents hold it; those are ``known`` to share it, and go
+    along only to be returned. As any bucket can do that, they are dealt out by the
+    ids of the slice: its texts may be the same as those of many others.
     """
     packed = "bucket int, docs array<long>, counts array<int>, keys binary, known boolean"
 
@@ -125,7 +127,8 @@ def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
             _, first, at, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             again = np.flatnonzero(counts[at] > 1)
             if len(again):
-                yield pack(ids, owner[again], keys[again], int(keys[0] % np.uint64(buckets)), True)
+                slice_print = mix(ids.astype(np.uint64)).sum()
+                yield pack(ids, owner[again], keys[again], int(slice_print % np.uint64(buckets)), True)
             first.sort()
             owner, keys = owner[first], keys[first]
             bucket = (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
@@ -134,6 +137,12 @@ def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 yield pack(ids, owner[order[a:b]], keys[order[a:b]], int(bucket[order[a]]), False)
 
+    return docs.select("doc_id", "text").mapInArrow(send, packed)
+
+
+def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``key`` and ``doc_id`` of the index entries whose key occurs more than once."""
+
     def match(table: pa.Table) -> pa.Table:
         known = np.repeat(table["known"].to_numpy(), [len(k) // 8 for k in table["keys"].to_pylist()])
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
@@ -147,7 +156,23 @@ def shared_keys(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
         keep[order[:-1][same]] = True
         return pa.table({"key": signed(keys[keep]), "doc_id": ids[keep]})
 
-    return docs.select("doc_id", "text").mapInArrow(send, packed).groupBy("bucket").applyInArrow(match, "key long, doc_id long")
+    return packed_keys(docs, n, percent, buckets).groupBy("bucket").applyInArrow(match, "key long, doc_id long")
+
+
+def deal(stars: DataFrame) -> DataFrame:
+    """``stars`` (pivot, doc_id, n) with the ``pair`` of parts that each set is compared in.
+
+    A large group is dealt over pairs of parts, each pair with the pivot, so that any
+    two of its sets meet. Both elements and sets are bounded: comparing takes memory
+    for each element, and for each two sets.
+    """
+    wanted = F.greatest(F.sum("n") / GROUP_ELEMENTS, F.count("*") / GROUP_SETS)
+    parts = stars.groupBy("pivot").agg(F.ceil(wanted).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    dealt = stars.join(parts, "pivot").withColumn("part", part)
+    everywhere = F.expr("flatten(transform(sequence(0, parts - 1), a -> transform(sequence(a, parts - 1), b -> struct(a as low, b as high))))")
+    own = F.expr("transform(sequence(0, parts - 1), b -> struct(least(part, b) as low, greatest(part, b) as high))")
+    return dealt.withColumn("pair", F.explode(F.when(F.col("doc_id") == F.col("pivot"), everywhere).otherwise(own)))
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT, pivot: int = 0) -> np.ndarray:
@@ -180,8 +205,10 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT, pivot: int = 0) -> np
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[who[first:last], column[first:last] - at] = 1
         overlap += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    near = 100 * overlap.astype(np.int64) >= percent * union.astype(np.int64)
+    near = np.empty(overlap.shape, bool)
+    for row, common in enumerate(overlap):
+        common = common.astype(np.int64)
+        near[row] = 100 * common >= percent * (sizes[row] + sizes - common)
     label = np.arange(len(sets))
     while True:
         least = np.where(near, label[None, :], len(sets)).min(axis=1)
@@ -220,14 +247,7 @@ def jaccard_components(docs: DataFrame, n: int = N, percent: int = PERCENT) -> D
     stars = shared.join(pivots, "key").select("pivot", "doc_id").distinct()
     sizes = members.groupBy(F.col("rep").alias("doc_id")).agg(F.max("n_shingles").alias("n"))
     stars = stars.join(sizes, "doc_id").checkpoint()
-    # a large group is dealt over pairs of parts, each pair with the pivot
-    parts = stars.groupBy("pivot").agg(F.ceil(F.sum("n") / GROUP_ELEMENTS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    dealt = stars.join(parts, "pivot").withColumn("part", part)
-    everywhere = F.expr("flatten(transform(sequence(0, parts - 1), a -> transform(sequence(a, parts - 1), b -> struct(a as low, b as high))))")
-    own = F.expr("transform(sequence(0, parts - 1), b -> struct(least(part, b) as low, greatest(part, b) as high))")
-    dealt = dealt.withColumn("pair", F.explode(F.when(F.col("doc_id") == F.col("pivot"), everywhere).otherwise(own)))
-    groups = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "pair.low", "pair.high")).alias("groups"))
+    groups = deal(stars).groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "pair.low", "pair.high")).alias("groups"))
     texts = docs.select("doc_id", "text").join(groups, "doc_id")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

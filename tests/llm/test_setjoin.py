@@ -69,6 +69,20 @@ def test_components_match_all_pairs(spark, make_docs, monkeypatch):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(shingles(t)) for t in texts]
 
 
+def test_many_small_sets_around_one_pivot_are_dealt_out(spark):
+    groups = J.deal(spark.range(20_000).selectExpr("0L pivot", "id doc_id", "50L n")).groupBy("pair").count().collect()
+    assert max(r["count"] for r in groups) < 3 * J.GROUP_SETS
+    parts = {r.pair.low for r in groups}
+    assert {(r.pair.low, r.pair.high) for r in groups} == {(a, b) for a in parts for b in parts if a <= b}
+
+
+def test_slices_that_start_alike_send_known_keys_to_different_buckets(spark, make_docs):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = make_docs([text] * 64).repartition(16, "doc_id")
+    known = J.packed_keys(docs, 4, 85, 50).where("known").select("bucket").collect()
+    assert len({r.bucket for r in known}) > len(known) // 2 > 2
+
+
 def test_odd_tables(make_docs):
     assert J.jaccard_components(make_docs([])).count() == 0
     docs = make_docs(["a b c d e", "a b c d e", "a b c d e", None], ids=[4, 4, None, None]).withColumnRenamed("lang", "key")
