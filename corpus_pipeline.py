@@ -22,7 +22,7 @@ SIMILAR_PERCENT = 80
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     measured = quality.measure(docs, quality.default_model())
-    return measured.where(~quality.base_failed() & quality.fits_vocabulary()).select(*docs.columns)
+    return measured.where(~quality.base_failed() & quality.fits_vocabulary(F.col("lang"))).select(*docs.columns)
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

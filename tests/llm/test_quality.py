@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -47,6 +48,26 @@ def test_measures_and_verdicts(make_docs):
     assert rows[2].n_byte_tokens > 0.5 * rows[2].n_tokens and rows[0].n_byte_tokens == 0
 
 
+def test_labelled_junk_goes_and_clean_text_stays(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    rows = Q.quality_rules(spark, root).join(labels, "doc_id").where("not base_failed").collect()
+    clean, junk = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert len(junk) > 20 and sum(junk) <= 0.02 * len(junk) and sum(clean) >= 0.98 * len(clean)
+
+
+def test_natural_text_of_other_scripts_fits(make_docs):
+    texts = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았다.",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem.",
+        " ".join(chr(0x13000 + i) for i in range(80)),
+    ]
+    rows = Q.measure(make_docs(texts), Q.default_model()).select("doc_id", Q.fits_vocabulary().alias("fits")).collect()
+    assert [r.fits for r in sorted(rows, key=lambda r: r.doc_id)] == [True] * 4 + [False]
+
+
 def test_entropy_is_that_of_the_tokens():
     import numpy as np
 
