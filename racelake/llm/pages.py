@@ -33,6 +33,13 @@ AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadc
                    "consent contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation "
                    "newsletter notice notices popup promo related replies search share sharing sidebar skip social "
                    "sponsor sponsored subscribe toolbar widget".split())
+#: What an article may be part of without being the page's own: lists of comments, teasers and the like. Other
+#: wrappers are often named after what stands beside the article in them.
+LISTS = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "figure"}
+LIST_NAMES = re.compile(r"(?:comments?|replies|disqus|related)(?:[_-](?!open|closed|on|off|enabled|disabled).*)?|commentlist|sidebar|widget|"
+                        r"complementary|contentinfo|navigation")
+#: Names that only say what a page has, such as has-sidebar or no-comments.
+LAYOUT = re.compile(r"(?:has|no|with|without)[_-].*")
 MAIN, MAIN_NAMES = {"article", "main"}, {"article", "main", "post", "entry", "story", "maincontent"}
 
 
@@ -64,9 +71,12 @@ LABELLED = [
 ]
 
 
+def _names(attributes: str) -> list[str]:
+    return " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)).lower().split()
+
+
 def _marked(attributes: str, names: set[str]) -> bool:
-    values = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes))
-    return bool(values) and not names.isdisjoint(re.split(r"[\s_-]+", values.lower()))
+    return any(not names.isdisjoint(re.split("[_-]+", x)) for x in _names(attributes) if not LAYOUT.fullmatch(x))
 
 
 def blocks(page: str) -> list[Block]:
@@ -74,7 +84,7 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, inside, around
+    open_: list[tuple[str, bool, bool, bool]] = []  # element, inside, around, in a list of other texts
     link, at = False, 0
 
     def flush() -> None:
@@ -82,7 +92,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             linked = len(html.unescape(" ".join(links)).split()) / words
-            _, inside, around = open_[-1] if open_ else ("", False, False)
+            _, inside, around, _ = open_[-1] if open_ else ("", False, False, False)
             out.append(Block(text, words, min(1.0, linked), inside, around))
         parts.clear()
         links.clear()
@@ -116,13 +126,16 @@ def blocks(page: str) -> list[Block]:
                     del open_[i:]
                     break
         elif name not in VOID and (name not in INLINE or _marked(attributes, AROUND_NAMES)) and name != "p":
-            _, inside, around = open_[-1] if open_ else ("", False, False)
+            _, inside, around, listed = open_[-1] if open_ else ("", False, False, False)
             if name in INLINE:
                 flush()
             inside = inside or name in MAIN or name not in {"html", "body"} and _marked(attributes, MAIN_NAMES)
+            listed = listed or name in LISTS or name not in {"html", "body"} and any(map(LIST_NAMES.fullmatch, _names(attributes)))
+            if name in MAIN and not listed:
+                around = False
             around = around or name in AROUND or name == "header" and not inside or (
                 name not in {"html", "body"} | MAIN and _marked(attributes, AROUND_NAMES))
-            open_.append((name, inside, around))
+            open_.append((name, inside, around, listed))
     add(page[at:])
     flush()
     return out

@@ -23,6 +23,19 @@ def test_article_without_its_surroundings():
     assert P.main_text(PAGE) == "A & B\n\nFirst bold text here. More.\n\nSecond\n\nItem link\n\nEnd <tag>."
 
 
+def test_wrappers_named_after_what_stands_beside_the_article():
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div class="no-comments"', 'form id="page-form"'):
+        for element in ("article", "main"):
+            page = f"<{wrapper}><{element}><h1>Title</h1><p>First text here.</p><div class=ad>Buy now</div></{element}><aside>Other</aside></div>"
+            assert P.main_text(page) == "Title\n\nFirst text here.", (wrapper, element)
+
+
+def test_articles_in_lists_of_other_texts_stay_out():
+    for wrapper in ('ol class="comment-list"', 'div id="comments"', "aside", "footer", 'div class="related-posts"'):
+        page = f"<main><p>Main text.</p></main><{wrapper}><article><p>Thank you for this.</p></article></{wrapper.split()[0]}>"
+        assert P.main_text(page) == "Main text.", wrapper
+
+
 def test_plain_markup_is_judged_by_words_and_links():
     body = " ".join(["word"] * 60)
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><div>{body}</div><div>{body}</div><div><a>Next</a></div>"
