@@ -25,24 +25,27 @@ KINDS = (*BASE_KINDS, "account", "identity", "person")
 LABELERS = ("form", "check", "gazetteer", "context", "edges")
 CONTEXT_CHARS = 48
 
+DIGIT = re.compile("[0-9]")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a number is only ever entered at its first digit, so a long run of digits is read once
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Looser forms: kind, pattern, and whether the form alone speaks for the kind.
-LOOSE = [
-    ("phone", re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![\w-])"), True),
-    ("phone", re.compile(r"(?<![\w+.-])0[0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![\w-])"), False),
-    ("account", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"), True),
-    ("identity", re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), True),
-    ("person", re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-Z][a-zà-ÿ]+(?: [A-Z][a-zà-ÿ]+)?"), True),
-]
-
 #: Common given names.
 NAMES = set("James Mary John Patricia Robert Jennifer Michael Linda David Elizabeth William Barbara Richard Susan Joseph "
             "Jessica Thomas Sarah Charles Karen Anna Peter Maria Paul Hans Julia Pierre Marie Jean Sophie Carlos Ana Luis Carmen".split())
+
+#: Looser forms: kind, pattern, and the vote of the form alone for the kind.
+LOOSE = [
+    ("phone", re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![\w-])"), 1),
+    ("phone", re.compile(r"(?<![\w+.-])0[0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![\w-])"), 0),
+    ("account", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"), 1),
+    ("identity", re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), 1),
+    ("person", re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? [A-Z][a-zà-ÿ]+(?: [A-Z][a-zà-ÿ]+)?"), 1),
+    ("person", re.compile(rf"\b(?:{'|'.join(sorted(NAMES))}) [A-Z][a-zà-ÿ]+"), 0),
+    ("person", re.compile(rf"\b(?:{'|'.join(sorted(NAMES))})\b"), -1),
+]
 #: Words near which personal data of a kind stands.
 CUES = {
     "phone": re.compile(r"\b(?:phone|call|tel|mobile|fax|telefon|téléphone|teléfono|whatsapp)\b", re.I),
@@ -91,11 +94,12 @@ def candidates(text: str) -> list[tuple[str, int, int, bool, list[int]]]:
     """All candidate spans: kind, start, end, whether a strict pattern found it, and the labelers' votes."""
     strict = base_spans(text)
     found = [(*s, True, 1) for s in strict]
-    if any(map(str.isdigit, text)) or ". " in text:
-        for kind, pattern, sure in LOOSE:
+    digits = DIGIT.search(text)
+    for kind, pattern, form in LOOSE:
+        if digits or kind == "person":  # all other kinds are numbers
             for m in pattern.finditer(text):
                 if not any(s < m.end() and m.start() < e for _, s, e, *_ in found):
-                    found.append((kind, *m.span(), False, 1 if sure else 0))
+                    found.append((kind, *m.span(), False, form))
     out = []
     for kind, start, end, is_base, form in found:
         span, around = text[start:end], text[max(0, start - CONTEXT_CHARS) : start]

@@ -44,6 +44,19 @@ def test_documents(spark, make_docs, tmp_path):
     assert P.find_personal_data(make_docs([])).count() == 0
 
 
+def test_names_need_no_digit_or_full_stop():
+    found = {t: [(k, t[s:e]) for k, s, e, *_ in P.candidates(t)] for t in (
+        "Frau Anna Schmidt", "Ask Mr John Smith\nor wait", "Mme Marie Durand", "we met Peter Example there", "then Julia left")}
+    assert list(found.values()) == [[("person", x)] for x in (
+        "Frau Anna Schmidt", "Mr John Smith", "Mme Marie Durand", "Peter Example", "Julia")]
+
+
+def test_names_without_a_title_are_judged(make_docs):
+    texts = ["Signed by Peter Example", "Contact: Frau Anna Schmidt", "Nothing here"] * 5
+    rows = P.find_personal_data(make_docs(texts)).collect()
+    assert [[s.kind for s in r.spans] for r in sorted(rows, key=lambda r: r.doc_id)] == [["person"], ["person"], []] * 5
+
+
 def test_estimated_labels_on_known_truth():
     rng = np.random.default_rng(5)
     truth = rng.random(6000) < 0.4
