@@ -146,15 +146,17 @@ def encode_pieces(docs: DataFrame, model: str, ids: bool = True) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and ``text`` from the ids of ``encode_pieces``."""
+    """``encoded``, a result of ``encode_pieces`` with ids, and the ``text`` that the ids stand for."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, _ = _loaded(model)
         for batch in batches:
-            texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)).tobytes()[1:] for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "text"])
+            column = batch.column(batch.schema.get_field_index("ids"))
+            flat, bounds = column.flatten().to_numpy(), running(column.value_lengths().fill_null(0).to_numpy())
+            texts = [pieces.decode(flat[a:b]).tobytes()[1:] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], names=[*batch.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, text string")
+    return encoded.mapInArrow(rows, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema.fields), "text string"]))
 
 
 def default_model() -> str:
@@ -162,5 +164,6 @@ def default_model() -> str:
 
 
 def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """How every document is cut into pieces, and whether the pieces give it back."""
-    return encode_pieces(spark.read.parquet(f"{root}/documents.parquet"), default_model(), ids=False)
+    """The pieces of every document, and the SHA-256 of the text that they give back."""
+    encoded = encode_pieces(spark.read.parquet(f"{root}/documents.parquet"), default_model())
+    return decode_pieces(encoded, default_model()).withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")

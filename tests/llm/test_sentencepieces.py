@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,3 +53,13 @@ def test_round_trip(make_docs):
     decoded = {r.doc_id: r.text for r in S.decode_pieces(encoded, MODEL).collect()}
     assert decoded == {i: t or "" for i, t in enumerate(texts)}
     assert S.encode_pieces(make_docs([]), MODEL).count() == 0
+
+
+def test_documents_come_with_their_pieces_and_decoded_text(spark, make_docs, tmp_path):
+    texts = ["The cat  sat on\n\n the mat.", None, "", "日本語 \U0001F600"]
+    make_docs(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in S.sentence_pieces(spark, str(tmp_path)).collect()}
+    pieces, _ = S._loaded(MODEL)
+    for i, text in enumerate(texts):
+        assert b"".join(pieces.texts[x] for x in rows[i].ids).decode() == " " + (text or "")
+        assert rows[i].text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
