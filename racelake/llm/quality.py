@@ -43,6 +43,11 @@ BANDS = {
     "other": (0.25, 8.0, 0.80, (3.8, 4.1, 4.3, 4.5)),
 }
 
+#: The labelled documents have under 2.5 characters a token. A text of longer tokens, so of
+#: words that the vocabulary knows, may repeat them more; this is the least entropy for those.
+FAMILIAR_CHARS = 3.0
+FAMILIAR_BITS = (3.85, 4.67, 5.5, 5.5)
+
 MEASURES = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
     "n_tokens": "long", "n_byte_tokens": "long", "token_entropy": "double",
@@ -186,12 +191,15 @@ def fits_vocabulary(lang: Column | None = None, bands: dict[str, tuple[float, fl
     share = F.least(F.col("n_byte_tokens") / count("n_tokens"), F.col("n_multi_byte_tokens") / count("n_multi_tokens"))
     length = F.log2(count("n_multi_tokens"))
 
-    def fits(band: str) -> Column:
-        least, most, bytes_, bits = bands[band]
+    def spread(bits: tuple[float, ...]) -> Column:
         # the least entropy rises ever more slowly, so it is the lowest of the lines through its points
         points = [(0.0, 0.0), *zip(LENGTHS, bits, strict=True)]
         lines = [F.lit(y) + (length - x) * ((y2 - y) / (x2 - x)) for (x, y), (x2, y2) in zip(points[:-1], points[1:], strict=True)]
-        return chars.between(least, most) & (share <= bytes_) & (F.col("multi_token_entropy") >= F.least(*lines, F.lit(bits[-1])))
+        return F.col("multi_token_entropy") >= F.least(*lines, F.lit(bits[-1]))
+
+    def fits(band: str) -> Column:
+        least, most, bytes_, bits = bands[band]
+        return chars.between(least, most) & (share <= bytes_) & (spread(bits) | (chars >= FAMILIAR_CHARS) & spread(FAMILIAR_BITS))
 
     scripts = ("latin", "cyrillic", "other")
     out = F.lit(False)
