@@ -4,7 +4,9 @@ An Aho-Corasick automaton over all pieces reads a text once. At each position it
 output links name every piece that ends there, and each of them relaxes the best
 score of the position: a single-pass Viterbi search for the segmentation with the
 highest total score. A character that no piece covers becomes its UTF-8 bytes, so
-decoding gives back the exact text. No piece crosses from a visible character to a
+decoding gives back the exact text. A BPE model has merge ranks instead of scores; they
+are turned into log-probabilities by Zipf's law, so the ids mostly differ from those that
+merging in rank order gives. No piece crosses from a visible character to a
 space, or holds a line feed, so each word is searched once and looked up after that.
 """
 
