@@ -48,8 +48,9 @@ def _publish_one(spark: SparkSession, df: DataFrame, name: str, namespace: str)
 # silver ---------------------------------------------------------------------
 
 def _silver_job(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    lake = _lake(spark, root)
-    return _publish_one(spark, silver.silver_table(lake.raw(entity), entity), entity, "silver")
+    lake, store = _lake(spark, root), TableStore(spark)
+    pipeline.publish_silver(store, lake.raw(entity), "silver", entity)
+    return store.table("silver", entity)
 
 
 def silver_sessions(spark, root):
@@ -183,13 +184,13 @@ def top_pit_crews(spark, root, n: int = 10):
 def team_pit_ranking(spark, root):
     """Stops per latest team over all race stops, ranked by exact mean stop time."""
     lake = _lake(spark, root)
-    return season.team_pit_ranking(lake.sessions, lake.pit_stops, lake.dim_drivers)
+    return season.team_pit_ranking(lake.sessions, lake.race_pit_stops, lake.dim_drivers)
 
 
 def circuit_lap_ranking(spark, root):
     """Race lap statistics per circuit, longest average lap first."""
     lake = _lake(spark, root)
-    return laps.circuit_lap_ranking(lake.laps, lake.sessions).orderBy(F.col("avg_lap_seconds").desc())
+    return laps.circuit_lap_ranking(lake.race_laps, lake.sessions).orderBy(F.col("avg_lap_seconds").desc())
 
 
 # SQL over published gold ----------------------------------------------------
@@ -237,7 +238,7 @@ def theoretical_best_lap(spark, root):
 def lap_consistency(spark, root):
     """Spread of race laps per driver, without first and pit-out laps."""
     lake = _lake(spark, root)
-    return laps.lap_consistency(lake.laps, lake.sessions)
+    return laps.lap_consistency(lake.race_laps, lake.sessions)
 
 
 def lap_outliers(spark, root):
@@ -248,13 +249,13 @@ def lap_outliers(spark, root):
 def stint_summary(spark, root):
     """Stints between pit stops per race and driver, with length and pace."""
     lake = _lake(spark, root)
-    return laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions)
+    return laps.stint_summary(lake.race_laps, lake.race_pit_stops, lake.sessions)
 
 
 def pit_lane_loss(spark, root):
     """In-lap plus out-lap minus twice the driver's median race lap, per race stop."""
     lake = _lake(spark, root)
-    return laps.pit_lane_loss(lake.laps, lake.pit_stops, lake.sessions)
+    return laps.pit_lane_loss(lake.race_laps, lake.race_pit_stops, lake.sessions)
 
 
 def speed_trap_top(spark, root):
@@ -265,7 +266,7 @@ def speed_trap_top(spark, root):
 def fastest_laps_topk(spark, root):
     """The five fastest race laps per circuit."""
     lake = _lake(spark, root)
-    return laps.fastest_laps_topk(lake.laps, lake.sessions)
+    return laps.fastest_laps_topk(lake.race_laps, lake.sessions)
 
 
 def segment_status_counts(spark, root):
@@ -277,13 +278,13 @@ def segment_status_counts(spark, root):
 def race_lap_chart(spark, root):
     """Position at the start of each race lap, from the latest earlier sample."""
     lake = _lake(spark, root)
-    return laps.race_lap_chart(lake.laps, lake.positions, lake.sessions)
+    return laps.race_lap_chart(lake.race_laps, lake.race_positions, lake.sessions)
 
 
 def position_changes(spark, root):
     """Places gained and lost between consecutive samples, per race and driver."""
     lake = _lake(spark, root)
-    return laps.position_changes(lake.positions, lake.sessions)
+    return laps.position_changes(lake.race_positions, lake.sessions)
 
 
 # season analytics -------------------------------------------------------------
@@ -562,7 +563,7 @@ def pit_strategy_clusters(spark, root):
     from racelake.plans import learn
 
     lake = _lake(spark, root)
-    return learn.pit_strategy_clusters(laps.stint_summary(lake.laps, lake.pit_stops, lake.sessions),
+    return learn.pit_strategy_clusters(laps.stint_summary(lake.race_laps, lake.race_pit_stops, lake.sessions),
                                        gold.pit_stats(lake.race_pit_stops))
 
 
@@ -575,25 +576,25 @@ def constructor_standings(spark, root):
 def team_pace_by_circuit(spark, root):
     """Race lap pace per team and circuit: laps, exact median, spread and fastest lap."""
     lake = _lake(spark, root)
-    return season.team_pace_by_circuit(lake.laps, lake.sessions, lake.drivers)
+    return season.team_pace_by_circuit(lake.race_laps, lake.sessions, lake.drivers)
 
 
 def stint_pace_trend(spark, root):
     """Lap-time slope of every race stint, in seconds per lap."""
     lake = _lake(spark, root)
-    return laps.stint_pace_trend(lake.laps, lake.pit_stops, lake.sessions)
+    return laps.stint_pace_trend(lake.race_laps, lake.race_pit_stops, lake.sessions)
 
 
 def race_gaps(spark, root):
     """Seconds behind the leader at the start of every race lap."""
     lake = _lake(spark, root)
-    return laps.race_gaps(lake.laps, lake.sessions)
+    return laps.race_gaps(lake.race_laps, lake.sessions)
 
 
 def team_pit_trend(spark, root):
     """Each team's mean stop time per race, and its running mean over the season."""
     lake = _lake(spark, root)
-    return season.team_pit_trend(lake.sessions, lake.pit_stops, lake.drivers)
+    return season.team_pit_trend(lake.sessions, lake.race_pit_stops, lake.drivers)
 
 
 def orphan_records(spark, root):

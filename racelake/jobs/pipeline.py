@@ -22,6 +22,10 @@ from racelake.specs import ENTITIES, LINEAGE
 
 GOLD_TABLES = ["dim_drivers", "fct_race_results", "fct_pit_stop_analysis", "agg_driver_performance"]
 
+#: Silver facts are stored by race entry, as the gold tables aggregate and join them.
+FACTS = ["laps", "pit_stops", "positions"]
+FACT_KEY = ["session_key", "driver_number"]
+
 COUNT_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()),
     T.StructField("raw_rows", T.LongType()),
@@ -45,6 +49,16 @@ def load_landings(spark: SparkSession, root: str, entity: str, season: int | Non
     raise ValueError(f"unknown landing source {source!r}")
 
 
+def publish_silver(store: TableStore, raw: DataFrame, namespace: str, name: str) -> int:
+    """Replace one silver table by that of ``raw``; returns the rows written.
+
+    A fact's landings are dealt out by race entry once, and both the choice of the newest
+    copies and the stored buckets use that.
+    """
+    fact = name in FACTS
+    return store.publish(silver.silver_table(raw, name, cluster=fact), namespace, name, cluster_by=FACT_KEY if fact else ())
+
+
 def bronze_to_silver(
     spark: SparkSession,
     landing_root: str,
@@ -56,13 +70,13 @@ def bronze_to_silver(
     """Publish the five silver tables; one row per entity with rows read and written."""
     store.ensure_namespace(namespace)
     counts = []
-    for name, spec in ENTITIES.items():
+    for name in ENTITIES:
         raw = load_landings(spark, landing_root, name, season, source)
         read_obs = Observation(f"raw_{namespace}_{name}")
         observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        table = silver.silver_table(observed, spec)
-        written = store.publish(table, namespace, name)
-        counts.append((name, int(read_obs.get.get("rows", 0)), written))
+        written = publish_silver(store, observed, namespace, name)
+        # Spark skips the observation in a plan that turns out empty
+        counts.append((name, int(read_obs.get["rows"]) if written else raw.count(), written))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

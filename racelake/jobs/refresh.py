@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from racelake.config import checkpoint_root
 from racelake.jobs import pipeline
 from racelake.jobs.tables import TableStore
-from racelake.plans import silver
 
 KEY = ["session_key", "driver_number"]
 
@@ -16,7 +15,7 @@ KEY = ["session_key", "driver_number"]
 def publish(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, silver_ns: str, gold_ns: str) -> None:
     """Replace the silver tables by those of ``raw``, and the gold tables by those built on them."""
     for name, df in raw.items():
-        store.publish(silver.silver_table(df, name), silver_ns, name)
+        pipeline.publish_silver(store, df, silver_ns, name)
     pipeline.silver_to_gold(spark, store, silver_ns, gold_ns)
 
 

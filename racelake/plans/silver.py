@@ -84,10 +84,10 @@ def validated(latest: DataFrame, entity: Entity) -> DataFrame:
     return normalise(latest, entity).filter(entity.valid())
 
 
-def silver_table(raw: DataFrame, entity: Entity | str) -> DataFrame:
-    """The silver table of one entity from its raw landings."""
+def silver_table(raw: DataFrame, entity: Entity | str, cluster: bool = False) -> DataFrame:
+    """The silver table of one entity from its raw landings; with ``cluster``, partitioned by session and driver."""
     spec = ENTITIES[entity] if isinstance(entity, str) else entity
-    return validated(latest_copies(raw, spec), spec).select(*spec.names)
+    return validated(latest_copies(raw, spec, cluster=cluster), spec).select(*spec.names)
 
 
 def silver_with_lineage(raw: DataFrame, entity: Entity | str) -> DataFrame:

@@ -9,6 +9,8 @@ import re
 import pytest
 
 from racelake import entrypoints as E
+from racelake.jobs import pipeline
+from racelake.jobs.tables import TableStore
 from racelake.lake import Lake
 from racelake.plans import gold, silver
 from racelake.sources.landing import read_raw
@@ -79,7 +81,7 @@ def test_clustered_silver_shares_one_shuffle(spark, data_dir):
 def test_season_filter_reaches_the_scan(spark, data_dir):
     df = read_raw(spark, f"{data_dir}/sf0.001", "laps", season=2024).select("session_key", "lap_duration")
     text = plan(df)
-    assert "StringContains(source_file,/year=2024/)" in text
+    assert "StringStartsWith(source_file,laps/year=2024/)" in text
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", text).group(1)
     assert "segments_sector_1" not in read_schema and "lap_duration" in read_schema
 
@@ -87,3 +89,40 @@ def test_season_filter_reaches_the_scan(spark, data_dir):
 def test_top_n_limits_before_the_shuffle(spark, data_dir):
     text = plan(E.speed_trap_top(spark, f"{data_dir}/sf0.001"))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_gold_joins_saved_silver_without_a_shuffle(spark, data_dir, scratch):
+    store = TableStore(spark, f"{scratch}/lake")
+    pipeline.bronze_to_silver(spark, f"{data_dir}/sf0.001", store, "clustered")
+    saved = {n: store.table("clustered", n) for n in pipeline.FACTS}
+    races = gold.races(store.table("clustered", "sessions"))
+    facts = gold.final_positions(saved["positions"], races).join(
+        gold.lap_measures(saved["laps"], races), pipeline.FACT_KEY, "left").join(
+        gold.pit_measures(saved["pit_stops"], races), pipeline.FACT_KEY, "left")
+    text = plan(facts)
+    assert "hashpartitioning" not in text and text.count("Bucketed: true") == 3
+
+
+@pytest.mark.parametrize("job", [
+    E.team_pit_ranking, E.circuit_lap_ranking, E.lap_consistency, E.stint_summary, E.pit_lane_loss, E.fastest_laps_topk,
+    E.race_lap_chart, E.position_changes, E.team_pace_by_circuit, E.stint_pace_trend, E.race_gaps, E.team_pit_trend,
+])
+def test_race_queries_cut_to_races_before_copies_are_compared(spark, data_dir, job):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(spark, f"{data_dir}/sf0.001").explain(extended=True)
+    tree = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for at, line in enumerate(tree):
+        if "RelationV" in line or "Relation [" in line:
+            fact = "lap_duration" in line or "pit_duration" in line or ("position" in line and "date" in line)
+            if not fact:
+                continue
+            above, level = [], depth(line)
+            for upper in reversed(tree[:at]):
+                if depth(upper) < level:
+                    above.append(upper)
+                    level = depth(upper)
+            steps = [i for i, x in enumerate(above) if "LeftSemi" in x]
+            windows = [i for i, x in enumerate(above) if "Window [" in x]
+            assert steps and (not windows or steps[0] < windows[0]), line
