@@ -8,6 +8,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from racelake.llm.words import slices
 
 MIN_CHARS = 10
 
@@ -28,7 +31,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per row of docs and distinct long line in it."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part, _ in slices(whole)):
             ids, rows, keys = batch.column(0), [], []
             for row, text in enumerate(batch.column(1)):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
@@ -67,31 +70,28 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = MIN_C
     two more: ``n_lines`` before dropping and ``n_dropped``. A null text stays
     null and counts as one empty line. A text that loses every line is empty.
     """
-    taken = {"dropped_lines", "n_lines", "n_dropped"} & set(docs.columns)
-    docs = docs.drop(*taken)
-    found = shared_lines(docs, min_docs, min_chars).select(
-        F.col("doc_id").alias("dropped_doc"), F.col("dropped").alias("dropped_lines"))
-    joined = docs.join(found, F.col("doc_id") == F.col("dropped_doc"), "left").drop("dropped_doc")
-    fields = [f for f in joined.schema.fields if f.name != "dropped_lines"]
-    order = [f.name for f in fields]
-    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in fields)
+    rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    packed = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in rest)).alias("doc"))
+    found = shared_lines(docs, min_docs, min_chars)
+    joined = packed.join(found, F.col("doc.doc_id") == F.col("doc_id"), "left").select("text", "doc", "dropped")
+    schema = T.StructType([*joined.schema.fields[:2], T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part, _ in slices(whole)):
             texts, before, lost = [], [], []
-            for text, dropped in zip(batch.column("text"), batch.column("dropped_lines"), strict=True):
+            for text, dropped in zip(batch.column("text"), batch.column("dropped"), strict=True):
                 lines = text.as_buffer().to_pybytes().split(b"\n") if text.is_valid else [b""]
                 gone = set(dropped.as_py() or ())
                 kept = [x for x in lines if _hash(_key(x)) not in gone] if gone else lines
                 before.append(len(lines))
                 lost.append(len(lines) - len(kept))
                 texts.append(b"\n".join(kept) if text.is_valid else None)
-            columns = [pa.array(texts, pa.binary()).cast(pa.string()) if name == "text" else batch.column(name) for name in order]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(before, pa.int64()), pa.array(lost, pa.int64())],
-                names=[*order, "n_lines", "n_dropped"])
+                [pa.array(texts, pa.binary()).cast(pa.string()), batch.column("doc"), pa.array(before, pa.int64()), pa.array(lost, pa.int64())],
+                names=schema.names)
 
-    return joined.mapInArrow(cut, f"{schema}, n_lines long, n_dropped long")
+    back = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c == "text" or c in rest]
+    return joined.mapInArrow(cut, schema).select(*back, "n_lines", "n_dropped")
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -160,18 +160,18 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     blocks, cut to the words taken in that pass; ``n_chars``, if there, follows the
     text. Documents without words, or of which the mix takes nothing, are left out.
     """
-    parts = draw_blocks(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("print").alias("mixed_print"), "parts").dropDuplicates(["mixed_id", "mixed_print"])
-    joined = docs.join(parts, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("mixed_print")))
+    parts = draw_blocks(docs, **options).where("taken > 0").select("doc_id", "print", "parts").dropDuplicates(["doc_id", "print"])
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    joined = packed.join(parts, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("print")))
 
     @F.pandas_udf("array<string>")
     def passes(texts: pd.Series, parts: pd.Series) -> pd.Series:
         return pd.Series([cut_passes(text, [(p["first"], p["last"], p["uses"]) for p in part])
                           for text, part in zip(texts, parts, strict=True)])
 
-    mixed = joined.withColumn("mixed_text", F.explode(passes("text", "parts")))
+    mixed = joined.withColumn("mixed_text", F.explode(passes("doc.text", "parts")))
     changed = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
-    return mixed.select(*(changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns))
+    return mixed.select(*(changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def cut_passes(text: str, parts: Sequence[tuple[int, int, int]]) -> list[str]:

@@ -12,12 +12,12 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from racelake.llm.vocab import WordTokens
 from racelake.llm.words import Texts, Words, mix, running, slices
@@ -55,7 +55,6 @@ MEASURES = {
 }
 
 
-@cache
 def _fallback_tokens(model: str) -> tuple[WordTokens, np.ndarray]:
     """The vocabulary's tokens of words, and which ids are single bytes."""
     from sentencepiece import SentencePieceProcessor
@@ -69,7 +68,6 @@ def _fallback_tokens(model: str) -> tuple[WordTokens, np.ndarray]:
     return WordTokens(encode), np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
 
 
-@cache
 def _multilingual_tokens(ranks: str) -> tuple[WordTokens, np.ndarray]:
     """The same for a byte-level vocabulary; there, pieces of characters count as single bytes."""
     import tiktoken
@@ -150,6 +148,7 @@ def measure(docs: DataFrame, model: str, ranks: str | None = None) -> DataFrame:
     ranks = ranks or default_ranks()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # loaded for one task: a worker that lives on holds no memory that other jobs need
         vocabularies = [_fallback_tokens(model), _multilingual_tokens(ranks)]
         for batch in batches:
             for part, texts in slices(batch):
@@ -171,8 +170,8 @@ def measure(docs: DataFrame, model: str, ranks: str | None = None) -> DataFrame:
                     [*part.columns, *(pa.array(x, t) for x, t in zip(found, types, strict=True))],
                     names=[*part.schema.names, *MEASURES])
 
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    return docs.mapInArrow(rows, ", ".join([*fields, *(f"{k} {v}" for k, v in MEASURES.items())]))
+    kinds = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+    return docs.mapInArrow(rows, T.StructType([*docs.schema.fields, *(T.StructField(k, kinds[v]) for k, v in MEASURES.items())]))
 
 
 def base_failed() -> Column:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,12 +104,6 @@ def _cuts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(data)).astype(np.int64)
 
 
-@cache
-def _loaded(model: str) -> tuple[Pieces, WordTokens]:
-    pieces = Pieces(model)
-    return pieces, WordTokens(pieces.encode)
-
-
 def encode_pieces(docs: DataFrame, model: str, ids: bool = True) -> DataFrame:
     """The pieces of each text.
 
@@ -121,7 +114,8 @@ def encode_pieces(docs: DataFrame, model: str, ids: bool = True) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, table = _loaded(model)
+        pieces = Pieces(model)  # for one task: a worker that lives on holds no memory that other jobs need
+        table = WordTokens(pieces.encode)
         is_byte = np.isin(np.arange(len(pieces.texts)), list(pieces.bytes.values()))
         for batch in batches:
             for part, texts in slices(batch):
@@ -151,7 +145,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded``, a result of ``encode_pieces`` with ids, and the ``text`` that the ids stand for."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, _ = _loaded(model)
+        pieces = Pieces(model)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("ids"))
             flat, bounds = column.flatten().to_numpy(), running(column.value_lengths().fill_null(0).to_numpy())

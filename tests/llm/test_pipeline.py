@@ -29,3 +29,24 @@ def test_each_stage_takes_effect(spark, make_docs, tmp_path):
     assert set(seen[3]) <= set(seen[2])
     rows = C.run(spark, str(tmp_path)).collect()
     assert rows and all(r.exact for r in rows)
+
+
+def test_stages_return_extra_columns_whatever_their_names(spark, make_docs, tmp_path):
+    rng = np.random.default_rng(4)
+    words = "the river ran past an old stone market where people sold letters maps and warm bread every winter morning".split()
+    texts = [" ".join(rng.permutation(words * 3)[:55]) + ".\nA line in every document" for _ in range(6)]
+    extra = ["script", "n_words", "n_lines", "n_dropped", "dropped", "dropped_doc", "parts", "mixed_id", "print", "component_id", "doc", "row", "a b"]
+    docs = make_docs([*texts, None])
+    docs = docs.selectExpr("*", *(f"concat('{i}-', doc_id) as `{name}`" for i, name in enumerate(extra)))
+    for name, stage in C.STAGES[:4]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows, name
+        for r in rows:
+            assert [r[c] for c in extra] == [f"{i}-{r.doc_id}" for i in range(len(extra))], name
+
+
+def test_a_text_left_with_white_space_goes(spark, make_docs, tmp_path):
+    docs = make_docs(["A line in two documents", "A line in two documents\n\t", "\t"])
+    assert {r.doc_id for r in C.drop_known_lines(spark, docs, str(tmp_path)).collect()} == {0, 2}

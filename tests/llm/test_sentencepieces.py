@@ -30,7 +30,7 @@ def best_score(pieces: S.Pieces, text: str) -> float:
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet="the and re in▁\n日é\U0001F600", max_size=14))
 def test_search_finds_the_best_segmentation(text):
-    pieces, _ = S._loaded(MODEL)
+    pieces = S.Pieces(MODEL)
     ids = pieces.search(text)
     assert b"".join(pieces.texts[i] for i in ids).decode() == text
     scores = {i: s for _, i, s in pieces.automaton.values()}
@@ -39,7 +39,7 @@ def test_search_finds_the_best_segmentation(text):
 
 
 def test_no_piece_crosses_a_cut():
-    pieces, _ = S._loaded(MODEL)
+    pieces = S.Pieces(MODEL)
     assert not [t for t in pieces.texts if len(t) > 1 and (b"\n" in t or b" " in t.lstrip(b" "))]
 
 
@@ -59,7 +59,7 @@ def test_documents_come_with_their_pieces_and_decoded_text(spark, make_docs, tmp
     texts = ["The cat  sat on\n\n the mat.", None, "", "日本語 \U0001F600"]
     make_docs(texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in S.sentence_pieces(spark, str(tmp_path)).collect()}
-    pieces, _ = S._loaded(MODEL)
+    pieces = S.Pieces(MODEL)
     for i, text in enumerate(texts):
         assert b"".join(pieces.texts[x] for x in rows[i].ids).decode() == " " + (text or "")
         assert rows[i].text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
