@@ -5,6 +5,10 @@ reduced to one copy; the sources are mixed to their target weights; and the mix
 cut into vocabulary pieces. ``run`` writes each stage to a folder of its own under
 the session's checkpoint folder and reads it back, so a lost executor costs no
 earlier stage.
+
+In every stage but the last, all columns of the documents come back, whatever others they
+have. Rows with one id count as one document; those with a null id are
+nobody's copies. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,16 +23,26 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage works on, and all others in one, so that no name of theirs can clash."""
+    return docs.select(*needed, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns))
+
+
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    measured = quality.measure(docs, quality.default_model())
-    return measured.where(~quality.base_failed() & quality.fits_vocabulary(F.col("lang"))).select(*docs.columns)
+    """Documents that pass the quality rules; one without text fails them."""
+    measured = quality.measure(packed(docs, "text", "lang"), quality.default_model())
+    return unpacked(measured.where(~quality.base_failed() & quality.fits_vocabulary(F.col("lang"))), docs.columns)
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; one that has no other text goes."""
-    kept = lines.drop_shared_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = lines.drop_shared_lines(packed(docs, "doc_id", "text"))
+    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return unpacked(kept, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
