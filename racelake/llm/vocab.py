@@ -9,8 +9,8 @@ import numpy as np
 from racelake.llm.words import running
 
 #: Slots of the word table and tokens kept: what bounds the memory of one Python worker.
-SLOTS = 1 << 21
-MAX_TOKENS = 12_000_000
+SLOTS = 1 << 20
+MAX_TOKENS = 6_000_000
 
 #: Encodes byte strings: all their ids in a row, and how many each has.
 Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
