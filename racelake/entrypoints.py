@@ -497,6 +497,28 @@ def results_refresh(spark, root, since: str = REFRESHED_AT):
     return refresh.refresh(spark, raw, store, *names)
 
 
+def responses_to_results(spark, root):
+    """First load of an empty lake: responses land as JSON files, which become silver tables and race results."""
+    from racelake.jobs import feedload
+
+    names = pipeline.season_namespaces(None, "feed_")
+    results = feedload.first_load(spark, responses(spark, root), TableStore(spark), scratch_folder(spark, "landing"), *names)
+    return results.select(
+        "session_key", "circuit_short_name", "date_start", "driver_number", "full_name", "team_name", "final_position", "total_laps",
+        "fastest_lap_seconds", "total_race_time_seconds", "total_pit_stops", "avg_pit_seconds")
+
+
+def daily_run(spark, root):
+    """Publish the lake as landed, add the latest API responses to it, and return how the championship moved."""
+    from racelake.jobs import feedload
+
+    raw, store, names = _raw(spark, root), TableStore(spark), pipeline.season_namespaces(None)
+    pipeline.bronze_to_silver(spark, root, store, names[0])
+    pipeline.silver_to_gold(spark, store, *names)
+    feedload.publish_standings(store, *names)
+    return feedload.daily_run(spark, raw, responses(spark, root), store, scratch_folder(spark, "landing"), *names)
+
+
 def prune_superseded_copies(spark, root):
     """Keep each landed record's latest copy and archive the rest; rows kept and archived per partition."""
     from racelake.jobs import prune

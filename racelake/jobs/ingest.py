@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,8 @@ from racelake.config import checkpoint_root
 from racelake.functions.timefmt import finished_before
 from racelake.sinks.bronze import land_records
 from racelake.sources.feed import OK, entity_of, record_texts, typed_fields
-from racelake.specs import DETAIL_ENDPOINTS, ENTITIES
+from racelake.sources.landing import read_json_landing
+from racelake.specs import BY_ENDPOINT, DETAIL_ENDPOINTS, ENTITIES
 
 REPORT_COLUMNS = ["response_id", "entity", "session_key", "status", "records", "landed"]
 
@@ -108,6 +109,35 @@ def ingest_season(
     return report(sess.unionByName(det, allowMissingColumns=True)).select(*REPORT_COLUMNS)
 
 
+def response_label(fetched_at: Column | str = "fetched_at", response_id: Column | str = "response_id") -> Column:
+    """The batch of one response: a later response has the greater label."""
+    fetched_at, response_id = (F.col(c) if isinstance(c, str) else c for c in (fetched_at, response_id))
+    return F.concat(F.date_format(fetched_at, "yyyyMMdd'T'HHmmssSSSSSS"), F.format_string("-%019d", response_id))
+
+
+def land_responses(spark: SparkSession, responses: DataFrame, landing_root: str) -> None:
+    """Land every record of the successful ``responses``, each response as a batch of its own.
+
+    A race's year and meeting come from the session records among them; without one, the year is that of the fetch.
+    """
+    records = record_texts(responses).withColumn("batch", response_label())
+    session = records.filter(F.col("endpoint") == ENTITIES["sessions"].endpoint)
+    own_year = F.get_json_object("record", "$.year").try_cast("double").cast("int")
+    asked_year = F.regexp_extract("query", r"year=(\d+)", 1).try_cast("int")
+    land_records(session.withColumn("year", F.coalesce(own_year, asked_year)), landing_root, "sessions", F.col("batch"))
+    calendar = session.select(asked_year.alias("season"), *typed_fields(F.col("record"), ENTITIES["sessions"])).groupBy("session_key").agg(
+        F.max(F.coalesce("year", "season")).alias("year"), F.max("meeting_key").alias("meeting_key"))
+    details = records.join(calendar, "session_key", "left").withColumn("year", F.coalesce("year", F.year("fetched_at")))
+    for endpoint in DETAIL_ENDPOINTS:
+        land_records(details.filter(F.col("endpoint") == endpoint), landing_root, BY_ENDPOINT[endpoint].name, F.col("batch"))
+
+
+def landed_responses(spark: SparkSession, landing_root: str) -> dict[str, DataFrame]:
+    """The records that ``land_responses`` landed, by entity; their lineage ranks copies by response."""
+    label = F.regexp_extract("source_file", "batch=([^/]+)", 1)
+    return {name: read_json_landing(spark, landing_root, name).withColumn("source_file", F.concat(F.lit("~"), label)) for name in ENTITIES}
+
+
 def seasons_in_feed(responses: DataFrame) -> list[int]:
     """Seasons the recorded feed has a sessions call for (a short list)."""
     years = responses.filter(F.col("endpoint") == ENTITIES["sessions"].endpoint).select(
@@ -117,7 +147,7 @@ def seasons_in_feed(responses: DataFrame) -> list[int]:
 
 
 __all__ = [
-    "detail_requests", "ingest_season", "report", "retry_failed", "retry_requests", "season_requests", "seasons_in_feed",
+    "detail_requests", "ingest_season", "land_responses", "landed_responses", "report", "retry_failed", "retry_requests", "season_requests", "seasons_in_feed",
 ]
 
 
