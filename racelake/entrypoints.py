@@ -419,8 +419,13 @@ def feed_schema_drift(spark, root):
 
 
 def ingest_retry_failed(spark, root):
-    """Races whose last fetch failed, with the feeds still to fetch."""
-    return feed.pending_after_failure(responses(spark, root))
+    """Fetch the feeds of failed races again, with the recorded feed as the API; the races that failed, with their open feeds."""
+    from racelake.jobs.ingest import retry_failed
+    from racelake.sources.transport import RecordedTransport
+
+    recorded = responses(spark, root)
+    retry_failed(spark, RecordedTransport(recorded), recorded, scratch_folder(spark, "landing"))
+    return feed.pending_after_failure(recorded)
 
 
 # whole jobs -------------------------------------------------------------------

@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from racelake.config import checkpoint_root
 from racelake.functions.timefmt import finished_before
 from racelake.sinks.bronze import land_records
-from racelake.sources.feed import OK, entity_of, record_texts, typed_fields
+from racelake.sources.feed import OK, entity_of, pending_after_failure, record_texts, typed_fields
 from racelake.sources.landing import read_json_landing
+from racelake.sources.transport import fetch_resuming
 from racelake.specs import BY_ENDPOINT, DETAIL_ENDPOINTS, ENTITIES
 
 REPORT_COLUMNS = ["response_id", "entity", "session_key", "status", "records", "landed"]
@@ -171,16 +172,16 @@ def retry_requests(pending: DataFrame, sessions_records: DataFrame) -> DataFrame
 
 
 def retry_failed(
-    spark: SparkSession, transport, responses: DataFrame, landing_root: str, batch: str | None = None
+    spark: SparkSession, transport, responses: DataFrame, landing_root: str, batch: str | None = None, attempts: int = 1, wait: float = 2.0
 ) -> DataFrame:
-    """Fetch again only the feeds a previous run did not land, land them and report every new response."""
-    from racelake.sources.feed import pending_after_failure
+    """Fetch again only the feeds a previous run did not land, land them and report the latest answer to each.
 
-    checkpoint_root(spark)
+    Answers are kept under ``{landing_root}/_answers``, so a retry that stops midway can be called again.
+    """
     batch = batch or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     sessions_records = record_texts(responses.filter(F.col("endpoint") == ENTITIES["sessions"].endpoint))
     reqs = retry_requests(pending_after_failure(responses), sessions_records)
-    det = transport.fetch_in_order(reqs).checkpoint(eager=True)
+    det = fetch_resuming(transport, reqs, f"{landing_root.rstrip('/')}/_answers", attempts, wait)
     det_recs = record_texts(det)
     for endpoint in DETAIL_ENDPOINTS:
         entity = [e for e in ENTITIES.values() if e.endpoint == endpoint][0]

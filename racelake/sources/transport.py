@@ -16,13 +16,15 @@ import json
 import urllib.error
 import urllib.request
 from datetime import datetime, timezone
+from time import sleep
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from racelake.sources.feed import RESPONSE_SCHEMA
+from racelake.sources.feed import OK, RESPONSE_SCHEMA
 
 DEFAULT_TIMEOUT = 30.0
 
@@ -76,7 +78,10 @@ class HttpTransport:
 
         def call(endpoint: str, query: str) -> tuple[int, str | None, datetime]:
             url = f"{base}/{endpoint}?{query}" if query else f"{base}/{endpoint}"
-            status, body = (get or (lambda u: _http_get(u, timeout)))(url)
+            try:
+                status, body = (get or (lambda u: _http_get(u, timeout)))(url)
+            except Exception as err:  # whatever a client raises is a failed call: other answers of the task must not be lost
+                status, body = 599, json.dumps({"detail": str(err)})
             return status, body, datetime.now(timezone.utc)
 
         return call
@@ -115,3 +120,43 @@ class HttpTransport:
                     yield pd.DataFrame([out])[names]
 
         return ordered.mapInPandas(run, schema)
+
+
+REQUEST = ["endpoint", "query"]
+
+
+def journaled(requests: DataFrame, journal: str) -> DataFrame:
+    """The answers that ``journal`` holds to any of ``requests``: the successful one of each, or else the latest failure."""
+    context = [c for c in requests.columns if c not in RESPONSE_SCHEMA.names]
+    try:
+        answers = requests.sparkSession.read.schema(RESPONSE_SCHEMA).parquet(journal)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        answers = requests.sparkSession.createDataFrame([], RESPONSE_SCHEMA)
+    best = Window.partitionBy(*REQUEST).orderBy((F.col("status") == OK).desc(), F.col("response_id").desc())
+    latest = answers.withColumn("nth", F.row_number().over(best)).where("nth = 1").drop("nth")
+    return latest.join(requests.select(*REQUEST, *context).dropDuplicates(REQUEST), REQUEST).select(*RESPONSE_SCHEMA.names, *context)
+
+
+def fetch_resuming(transport, requests: DataFrame, journal: str, attempts: int = 5, wait: float = 2.0) -> DataFrame:
+    """Answers to ``requests``, asking only for what ``journal`` has no successful answer to.
+
+    ``journal`` is a shared folder that outlives the run. Every task adds its answers when it ends, whatever becomes of
+    the others, so a run that stops midway is taken up by calling this again; a lost executor costs the races
+    it was fetching. Failed requests, and those of the same race that a failure held back, are asked again up
+    to ``attempts`` times, after ``wait`` seconds at first and twice as long each time.
+    """
+    for attempt in range(attempts):
+        answered = journaled(requests, journal).where(F.col("status") == OK)
+        rest = requests.join(answered.select(*REQUEST), REQUEST, "left_anti").select(*requests.columns)
+        order = [c for c in ("session_key", "feed_order") if c in rest.columns]
+        if rest.isEmpty():
+            break
+        if attempt:
+            sleep(wait * 2 ** (attempt - 1))
+        last = journaled(requests, journal).agg(F.max("response_id")).first()[0]
+        found = transport.fetch_in_order(rest.orderBy(*order)).withColumn("response_id", F.col("response_id") + F.lit(0 if last is None else last + 1))
+        # the second commit algorithm publishes the files of each task as it ends
+        found.select(*RESPONSE_SCHEMA.names).write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(journal)
+    return journaled(requests, journal)
