@@ -22,20 +22,26 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is never text of the page.
-RAW = {"script", "style", "template", "svg", "math", "iframe", "object", "noscript", "textarea", "title", "noframes"}
+RAW = {"script", "style", "template", "svg", "iframe", "object", "noscript", "textarea", "title", "noframes", "annotation", "annotation-xml"}
 #: Elements that stand within a line and don't end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-             "small span strike strong sub sup time tt u var wbr".split())
+             "small span strike strong sub sup time tt u var wbr math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot "
+             "mstyle msub msup msubsup munder mover munderover mtable mtr mtd".split())
+#: Elements whose names say what they hold. Others, such as headings, are often named after their own text.
+WRAPPERS = set("div section aside nav header footer form fieldset ul ol dl table center details article main".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and names that mark what surrounds an article.
-AROUND = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "figure", "head"}
+AROUND = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head"}
 AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                    "consent contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation "
                    "newsletter notice notices popup promo related replies search share sharing sidebar skip social "
                    "sponsor sponsored subscribe toolbar widget".split())
+#: Words that such a name may also hold: cookie-notice-box is around an article, related-work is a part of one.
+PLACE_WORDS = set("area articles bar block body box button buttons container content footer form header headline inner item items left link links "
+                  "list main menu outer overlay panel posts right row section side site slot stories text top bottom unit wrap wrapper".split())
 #: What an article may be part of without being the page's own: lists of comments, teasers and the like. Other
 #: wrappers are often named after what stands beside the article in them.
-LISTS = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "figure"}
+LISTS = {"nav", "aside", "footer", "button", "select", "dialog", "menu"}
 LIST_NAMES = re.compile(r"(?:comments?|replies|disqus|related)(?:[_-](?!open|closed|on|off|enabled|disabled).*)?|commentlist|sidebar|widget|"
                         r"complementary|contentinfo|navigation")
 #: Names that only say what a page has, such as has-sidebar or no-comments.
@@ -75,8 +81,17 @@ def _names(attributes: str) -> list[str]:
     return " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)).lower().split()
 
 
-def _marked(attributes: str, names: set[str]) -> bool:
-    return any(not names.isdisjoint(re.split("[_-]+", x)) for x in _names(attributes) if not LAYOUT.fullmatch(x))
+def _surrounds(attributes: str) -> bool:
+    """Whether a name says that an element stands around an article: all its words do, or only place it."""
+    for name in _names(attributes):
+        words = set(re.split(r"[_-]+|\d+", name)) - {""}
+        if not LAYOUT.fullmatch(name) and not words.isdisjoint(AROUND_NAMES) and words <= AROUND_NAMES | PLACE_WORDS:
+            return True
+    return False
+
+
+def _holds_main(attributes: str) -> bool:
+    return any(not MAIN_NAMES.isdisjoint(re.split("[_-]+", x)) for x in _names(attributes) if not LAYOUT.fullmatch(x))
 
 
 def blocks(page: str) -> list[Block]:
@@ -125,16 +140,15 @@ def blocks(page: str) -> list[Block]:
                 if open_[i][0] == name:
                     del open_[i:]
                     break
-        elif name not in VOID and (name not in INLINE or _marked(attributes, AROUND_NAMES)) and name != "p":
+        elif name not in VOID and name not in INLINE and name != "p":
             _, inside, around, listed = open_[-1] if open_ else ("", False, False, False)
-            if name in INLINE:
-                flush()
-            inside = inside or name in MAIN or name not in {"html", "body"} and _marked(attributes, MAIN_NAMES)
-            listed = listed or name in LISTS or name not in {"html", "body"} and any(map(LIST_NAMES.fullmatch, _names(attributes)))
+            wrapper = name in WRAPPERS
+            inside = inside or name in MAIN or wrapper and _holds_main(attributes)
+            listed = listed or name in LISTS or wrapper and any(map(LIST_NAMES.fullmatch, _names(attributes)))
             if name in MAIN and not listed:
                 around = False
             around = around or name in AROUND or name == "header" and not inside or (
-                name not in {"html", "body"} | MAIN and _marked(attributes, AROUND_NAMES))
+                wrapper and name not in MAIN and _surrounds(attributes))
             open_.append((name, inside, around, listed))
     add(page[at:])
     flush()

@@ -36,6 +36,14 @@ def test_articles_in_lists_of_other_texts_stay_out():
         assert P.main_text(page) == "Main text.", wrapper
 
 
+def test_an_article_keeps_parts_named_after_their_text():
+    page = """<article><h2 id="search-and-notice">Search and notice</h2><p>One <span class="search">two</span> three.</p>
+        <h2 id="comments-on-the-draft">Comments on the draft</h2><section id="related-work"><p>Others did this.</p></section>
+        <figure><img src=a><figcaption>A caption</figcaption></figure><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> here.</p>
+        <div class="ad-slot-2">Buy</div><div class="cookie-notice-box">We use cookies</div><ul class="related-posts"><li>Other</li></ul></article>"""
+    assert P.main_text(page).split("\n\n") == ["Search and notice", "One two three.", "Comments on the draft", "Others did this.", "A caption", "So x=2 here."]
+
+
 def test_plain_markup_is_judged_by_words_and_links():
     body = " ".join(["word"] * 60)
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><div>{body}</div><div>{body}</div><div><a>Next</a></div>"
