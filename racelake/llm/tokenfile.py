@@ -57,11 +57,13 @@ def pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts where a byte-level BPE never joins characters, whatever stands around.
 
     Its split pattern always ends a match before a single space or line feed that a
-    visible character follows, and after such a line feed.
+    visible character follows, and after such a line feed. Special tokens, which begin with
+    ``<|``, end the text before them, so there is no cut right before one.
     """
     data = texts.data
     follows = np.zeros(len(data) + 1, bool)
     follows[: max(0, len(data) - 1)] = _solid(data[1:])
+    follows[: max(0, len(data) - 2)] &= (data[1:-1] != 60) | (data[2:] != 124)
     follows[texts.offsets[1:] - 1] = False  # what follows is another text
     follows = follows[: len(data)]
     breaks = (data == 10) & follows
@@ -79,7 +81,6 @@ def _tokens(path: str) -> WordTokens:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     sizes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
     for token, at in tokenizer.get_vocab().items():
         sizes[at] = len(token)  # a byte-level vocabulary writes each byte as one character

@@ -20,13 +20,11 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def tokenizer():
     from tokenizers import Tokenizer
 
-    out = Tokenizer.from_file(PATH)
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(PATH)
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(alphabet="ab' \n\t  　é1.!s日\x1c\x85<|", max_size=30), max_size=5))
+@given(st.lists(st.lists(st.sampled_from([*"ab' \n\t  　é1.!s日\x1c\x85<|", "<|endoftext|>"]), max_size=30).map("".join), max_size=5))
 def test_pieces_keep_the_tokens(texts):
     whole = tokenizer()
     for part, flat in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])):
