@@ -96,14 +96,18 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
-    ``vectors`` needs ``vec_id`` and ``embedding``, of one length. Two vectors link if
+    ``vectors`` needs ``vec_id`` and ``embedding``; shorter vectors count as ending in zeros. Two vectors link if
     their cosine, in double precision, is at least ``cosine``. A vector that is null or
     zero, or holds a null or a value that isn't finite, links with nothing and is its
     own component, as is one without an id. ``kept`` marks the smallest id of each.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    rows = vectors.select("vec_id", "embedding")
+    size = F.size("embedding")
+    longest = vectors.agg(F.max(size)).first()[0]
+    kind = vectors.schema["embedding"].dataType
+    zeros = F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(longest) - size)
+    rows = vectors.select("vec_id", F.when(size < F.lit(longest), F.concat("embedding", zeros)).otherwise(F.col("embedding")).alias("embedding"))
     classes = (usable(rows).groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight"))
                .checkpoint())
     total = classes.count()
@@ -131,7 +135,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                     "weights": part["weight"].tolist(), "rows": unit.tobytes()}])
 
     order = [F.col("cells")[i] for i in range(axes.shape[1])]
-    projected = classes.mapInPandas(project, "embedding array<float>, rep long, weight long, cells array<int>")
+    projected = classes.mapInPandas(project, f"embedding {kind.simpleString()}, rep long, weight long, cells array<int>")
     # full blocks, however many partitions the session shuffles to: the pairs grow with the square of their number
     blocks = (projected.repartitionByRange(*order, "rep").coalesce(1 + total // (4 * BLOCK)).sortWithinPartitions(*order, "rep")
               .mapInPandas(cut, "block long, low array<double>, high array<double>, ids array<long>, weights array<long>, rows binary").checkpoint())

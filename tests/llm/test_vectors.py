@@ -36,3 +36,9 @@ def test_links_match_all_pairs(spark, monkeypatch):
 def test_tables_without_vectors(spark):
     assert V.link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert V.link_vectors(spark.createDataFrame([(1, None, 0)], SCHEMA)).collect()[0].component_id == 1
+
+
+def test_double_precision_and_uneven_lengths(spark):
+    rows = [(1, [1e-300, 2e-300]), (2, [1.0, 2.0]), (3, [1.0, 2.0, 0.0]), (4, [0.0, 0.0, 1.0]), (5, []), (6, None)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in V.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6)}
