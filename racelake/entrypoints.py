@@ -418,6 +418,11 @@ def feed_schema_drift(spark, root):
     )
 
 
+def feed_field_types(spark, root):
+    """Which fields the feed's records have, with which JSON types, and since which response."""
+    return feed.field_types(responses(spark, root))
+
+
 def ingest_retry_failed(spark, root):
     """Fetch the feeds of failed races again, with the recorded feed as the API; the races that failed, with their open feeds."""
     from racelake.jobs.ingest import retry_failed

@@ -97,6 +97,33 @@ def lap_records(responses: DataFrame) -> DataFrame:
     return recs.select(*typed_fields(F.col("record"), ENTITIES["laps"]))
 
 
+def field_types(responses: DataFrame) -> DataFrame:
+    """How often each field of the feed's records came with which JSON type, and in which responses.
+
+    One row per entity, field and type; a record without a field that others have counts as ``absent``.
+    Records are read as variants, so every field is seen in one pass, whatever its type. A variant takes 3.0 for
+    an integer, so numbers are told apart by their text.
+    """
+    records = record_texts(responses).select(
+        "response_id", entity_of(F.col("endpoint")).alias("entity"), F.try_parse_json("record").alias("record"),
+        F.from_json("record", "map<string, string>").alias("texts"))
+    fields = records.lateralJoin(responses.sparkSession.tvf.variant_explode(F.col("record").outer())).select(
+        "response_id", "entity", F.col("key").alias("field"), F.schema_of_variant("value").alias("kind"), F.col("texts")[F.col("key")].alias("text"))
+    kind = F.col("kind")
+    name = (F.when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
+            .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+            .when(F.col("text").rlike("[.eE]"), "decimal").otherwise("integer"))
+    seen = fields.groupBy("entity", "response_id", "field", name.alias("type")).agg(F.count("*").alias("records"))
+    # of each response, the records without a field that the entity has somewhere
+    sizes = records.groupBy("entity", "response_id").agg(F.count("*").alias("n"))
+    having = seen.groupBy("entity", "response_id", "field").agg(F.sum("records").alias("having"))
+    absent = (sizes.join(seen.select("entity", "field").distinct(), "entity").join(having, ["entity", "response_id", "field"], "left")
+              .select("entity", "response_id", "field", F.lit("absent").alias("type"), (F.col("n") - F.coalesce("having", F.lit(0))).alias("records"))
+              .where("records > 0"))
+    return seen.unionByName(absent).groupBy("entity", "field", "type").agg(
+        F.sum("records").alias("records"), F.min("response_id").alias("first_response_id"), F.max("response_id").alias("last_response_id"))
+
+
 def pending_after_failure(responses: DataFrame) -> DataFrame:
     """Per session with a failed call: the first failure and the entities still to fetch.
 

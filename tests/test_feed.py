@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from racelake.sources import feed
-from racelake.sources.feed import RESPONSE_SCHEMA
+from racelake.sources.feed import RESPONSE_SCHEMA, field_types
 from racelake.sources.transport import HttpTransport
 
 
@@ -91,3 +91,17 @@ def test_http_transport_stops_a_race_after_failure(spark):
         by_race.setdefault(r.session_key, []).append((r.feed_order, r.endpoint, r.status))
     assert sorted(by_race[1]) == [(0, "drivers", 200), (1, "laps", 200), (2, "pit", 200), (3, "position", 200)]
     assert sorted(by_race[2]) == [(0, "drivers", 200), (1, "laps", 500)]
+
+
+def test_field_types_count_every_record(spark):
+    bodies = [  # made-up records of a feed whose fields change
+        (1, "laps", 200, '[{"a": 1, "b": "2", "A": null}, {"a": 1.0, "b": [1], "c": {"d": 1}}]'),
+        (2, "laps", 200, '[{"a": 1e3, "b": true}, {"a": 123456789012345678901234567890}]'),
+        (3, "laps", 200, "[]"), (4, "laps", 500, '{"a": 1}'), (5, "pit", 200, '[{"a": -3}]'), (6, "pit", 200, None)]
+    responses = spark.createDataFrame(bodies, "response_id long, endpoint string, status int, body string")
+    got = {(r.entity, r.field, r.type): (r.records, r.first_response_id, r.last_response_id) for r in field_types(responses).collect()}
+    assert got == {
+        ("laps", "a", "integer"): (2, 1, 2), ("laps", "a", "decimal"): (2, 1, 2),
+        ("laps", "b", "string"): (1, 1, 1), ("laps", "b", "array"): (1, 1, 1), ("laps", "b", "boolean"): (1, 2, 2), ("laps", "b", "absent"): (1, 2, 2),
+        ("laps", "A", "null"): (1, 1, 1), ("laps", "A", "absent"): (3, 1, 2),
+        ("laps", "c", "object"): (1, 1, 1), ("laps", "c", "absent"): (3, 1, 2), ("pit_stops", "a", "integer"): (1, 5, 5)}
