@@ -146,11 +146,6 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         at = to
 
 
-def split_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    """Rows of counts[i] consecutive values each."""
-    return pa.ListArray.from_arrays(pa.array(running(counts).astype(np.int32)), pa.array(values))
-
-
 def signed(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's long."""
     return values.view(np.int64)
