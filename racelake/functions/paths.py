@@ -17,10 +17,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def landing_entity(path: Column | str) -> Column:
-    return F.regexp_extract(_col(path), r"^([^/]+)/", 1)
-
-
 def landing_year(path: Column | str) -> Column:
     return F.regexp_extract(_col(path), r"(^|/)year=(\d+)(/|$)", 2).try_cast("int")
 
@@ -45,7 +41,3 @@ def season_predicate(path: Column | str, entity: str, season: int) -> Column:
 def round_label(meeting_key: Column | str) -> Column:
     """Partition label of a meeting: at least two digits, 0 when unknown."""
     return F.format_string("%02d", F.coalesce(_col(meeting_key).cast("bigint"), F.lit(0).cast("bigint")))
-
-
-def stamp_label(ts: Column | str) -> Column:
-    return F.date_format(_col(ts), STAMP_FORMAT)

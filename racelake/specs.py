@@ -36,10 +36,6 @@ class Entity:
     def names(self) -> list[str]:
         return [n for n, _ in self.columns]
 
-    @property
-    def value_columns(self) -> list[str]:
-        return [n for n in self.names if n not in self.key]
-
     @property
     def raw_schema(self) -> T.StructType:
         """The columnar landing schema: typed fields, instants as text, plus ignored extras."""
