@@ -17,7 +17,7 @@ from racelake.config import ensure_utc, scratch_folder
 from racelake.jobs import pipeline
 from racelake.jobs.tables import TableStore
 from racelake.lake import Lake
-from racelake.plans import audit, gold, laps, season, silver
+from racelake.plans import audit, duels, features, gold, laps, season, silver
 from racelake.sources import feed
 from racelake.sources.landing import read_raw, read_raw_tables
 from racelake.specs import ENTITIES
@@ -633,3 +633,34 @@ def orphan_records(spark, root):
     """Silver rows whose session or driver entry is missing, per session and driver."""
     lake = _lake(spark, root)
     return audit.orphan_records(lake.sessions, {n: getattr(lake, n) for n in ("drivers", "laps", "pit_stops", "positions")})
+
+
+def on_track_battles(spark, root):
+    """Pairs of drivers who started three or more race laps in a row within a second of each other."""
+    lake = _lake(spark, root)
+    return duels.on_track_battles(lake.race_laps, lake.sessions)
+
+
+def race_classification(spark, root):
+    """Each race's order by laps and time, next to the published position."""
+    lake = _lake(spark, root)
+    return duels.race_classification(lake.race_laps, lake.sessions, lake.final_positions)
+
+
+def undercut_gain(spark, root):
+    """Seconds won by each race stop against the car just ahead, which stopped later."""
+    lake = _lake(spark, root)
+    return duels.undercut_gain(lake.race_laps, lake.race_pit_stops, lake.sessions)
+
+
+def driver_pace_rating(spark, root):
+    """One pace factor per driver with the races' own pace taken out; 1.01 is 1% slower than the group."""
+    lake = _lake(spark, root)
+    return laps.driver_pace_rating(spark, lake.race_laps, lake.sessions)
+
+
+def prerace_features(spark, root):
+    """Publish the training table of race results: what was known about each driver before the start."""
+    lake = _lake(spark, root)
+    grid = season.grid_vs_finish(lake.sessions, lake.positions, lake.final_positions)
+    return _publish_one(spark, features.prerace_features(lake.sessions, lake.drivers, lake.final_positions, grid), "prerace_features", "gold")

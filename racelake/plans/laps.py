@@ -8,10 +8,11 @@ only n rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelake.functions.numeric import to_millis
+from racelake.operators.effects import crossed_effects
 from racelake.operators.ranking import top_n_per_group
 from racelake.operators.stats import group_median, join_groups, median_and_mad
 from racelake.plans.gold import of_races, races
@@ -226,3 +227,13 @@ def race_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     at = F.unix_micros("date_start")
     first = F.min(at).over(Window.partitionBy("session_key", "lap_number"))
     return started.select(*RD, "lap_number", ((at - first) / 1e6).alias("gap_seconds"))
+
+
+def driver_pace_rating(spark: SparkSession, laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """A pace factor per driver: median race lap times, with what all drivers of a race have in common taken out.
+
+    Drivers who never met are compared through others; ``group_driver`` tells groups without any such link apart.
+    """
+    medians = group_median(race_laps(laps, sessions).dropna(subset=["driver_number"]), RD, "lap_duration")
+    fitted = crossed_effects(spark, medians.select(*RD, F.ln("median").alias("log_time")), *RD, "log_time")
+    return fitted.select("driver_number", F.col("n").alias("races"), F.col("component").alias("group_driver"), F.exp("effect").alias("pace"))

@@ -106,6 +106,7 @@ def test_gold_joins_saved_silver_without_a_shuffle(spark, data_dir, scratch):
 @pytest.mark.parametrize("job", [
     E.team_pit_ranking, E.circuit_lap_ranking, E.lap_consistency, E.stint_summary, E.pit_lane_loss, E.fastest_laps_topk,
     E.race_lap_chart, E.position_changes, E.team_pace_by_circuit, E.stint_pace_trend, E.race_gaps, E.team_pit_trend,
+    E.on_track_battles, E.race_classification, E.undercut_gain,
 ])
 def test_race_queries_cut_to_races_before_copies_are_compared(spark, data_dir, job):
     out = io.StringIO()
