@@ -35,9 +35,31 @@ def test_windows_match_brute_force(make_docs):
             parts[int(rng.integers(0, len(parts)))] = "edited"
         texts.append(" \n".join(parts))
     texts += texts[-3:]
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in P.drop_repeated_passages(make_docs(texts)).collect()}
+    found = {r.doc_id: r for r in P.drop_repeated_passages(make_docs(texts)).collect()}
+    got = {i: (r.n_words, r.n_removed, r.kept) for i, r in found.items()}
     assert [got[i] for i in range(len(texts))] == brute(texts, P.WINDOW)
 
+    words = [(t or "").split() for t in texts]
+    owner = {r.place: i for i, r in found.items()}
+    for i, r in found.items():
+        covered = set()
+        for f in r.factors:
+            start = f.source >> P.APART << P.APART
+            at = f.source - start
+            assert (start, at) != (r.place, f.start) and f.words >= P.WINDOW
+            assert words[owner[start]][at : at + f.words] == words[i][f.start : f.start + f.words]
+            covered |= set(range(f.start, f.start + f.words))
+        assert len(covered) == r.n_removed
+
+
+def test_a_copied_passage_is_one_factor_to_its_last_word(make_docs):
+    word = lambda name, n: [f"{name}{i}" for i in range(n)]
+    passage = word("p", 700)
+    texts = [word("a", 50) + passage + word("b", 9), word("c", 3) + passage[5:-7] + word("d", 80)]
+    first, second = P.drop_repeated_passages(make_docs([" ".join(t) for t in texts])).orderBy("doc_id").collect()
+    assert [tuple(f) for f in first.factors] == [(55, 688, second.place + 3)]
+    assert [tuple(f) for f in second.factors] == [(3, 688, first.place + 55)]
+
 
 def test_odd_rows(make_docs):
     long = " ".join(f"x{i}" for i in range(50))
