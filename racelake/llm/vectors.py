@@ -23,15 +23,30 @@ from racelake.llm.components import components
 COSINE = 0.9
 LEADING = 6
 BLOCK = 2048
+BLOCKS = 12
+BLOCK_BYTES = 16 << 20
 LEAF = 512
 
 
-def _unit(frame: pd.DataFrame) -> np.ndarray:
-    rows = np.stack(frame["embedding"].to_numpy()).astype(np.float64) if len(frame) else np.empty((0, 1))
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _stack(frame: pd.DataFrame) -> np.ndarray:
+    return np.stack(frame["embedding"].to_numpy())
+
+
+def block_size(total: int, row_bytes: int) -> int:
+    """Vectors in a block.
+
+    Every block may meet every other, so the bytes shuffled are those of the table times the number of blocks. That
+    number stays the same while a block fits into ``BLOCK_BYTES``.
+    """
+    return max(BLOCK, min(-(-total // BLOCKS), BLOCK_BYTES // row_bytes))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector has a direction: finite components, not all zero."""
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -44,8 +59,8 @@ def leading_axes(vectors: DataFrame, n: int) -> np.ndarray:
     def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, mean, count = None, None, 0
         for frame in frames:
-            rows = _unit(frame)
-            if len(rows):
+            if len(frame):
+                rows = _unit(_stack(frame))
                 total = rows.T @ rows if total is None else total + rows.T @ rows
                 mean = rows.sum(axis=0) if mean is None else mean + rows.sum(axis=0)
                 count += len(rows)
@@ -103,11 +118,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    size = F.size("embedding")
-    longest = vectors.agg(F.max(size)).first()[0]
+    length = F.size("embedding")
+    longest = vectors.agg(F.max(length)).first()[0]
     kind = vectors.schema["embedding"].dataType
-    zeros = F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(longest) - size)
-    rows = vectors.select("vec_id", F.when(size < F.lit(longest), F.concat("embedding", zeros)).otherwise(F.col("embedding")).alias("embedding"))
+    zeros = F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(longest) - length)
+    rows = vectors.select("vec_id", F.when(length < F.lit(longest), F.concat("embedding", zeros)).otherwise(F.col("embedding")).alias("embedding"))
     classes = (usable(rows).groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight"))
                .checkpoint())
     total = classes.count()
@@ -115,10 +130,12 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes = leading_axes(classes, LEADING)
     cell = float(np.sqrt(2 - 2 * cosine))
+    stored = np.dtype(np.float32 if kind.elementType.typeName() == "float" else np.float64)
+    size = block_size(total, longest * stored.itemsize)
 
     def project(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            cells = np.floor(_unit(frame) @ axes / cell).astype(int)
+            cells = np.floor(_unit(_stack(frame)) @ axes / cell).astype(int) if len(frame) else []
             frame["cells"] = list(cells)
             yield frame
 
@@ -126,18 +143,18 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         held = pd.DataFrame()
         for frame in [*frames, None]:
             held = held if frame is None else pd.concat([held, frame], ignore_index=True)
-            while len(held) >= BLOCK or frame is None and len(held):
-                part, held = held[:BLOCK], held[BLOCK:]
-                unit = _unit(part)
-                places = unit @ axes
+            while len(held) >= size or frame is None and len(held):
+                part, held = held[:size], held[size:]
+                vectors = _stack(part).astype(stored)
+                places = _unit(vectors) @ axes
                 yield pd.DataFrame([{
                     "block": int(part["rep"].iat[0]), "low": places.min(0).tolist(), "high": places.max(0).tolist(), "ids": part["rep"].tolist(),
-                    "weights": part["weight"].tolist(), "rows": unit.tobytes()}])
+                    "weights": part["weight"].tolist(), "rows": vectors.tobytes()}])
 
     order = [F.col("cells")[i] for i in range(axes.shape[1])]
     projected = classes.mapInPandas(project, f"embedding {kind.simpleString()}, rep long, weight long, cells array<int>")
     # full blocks, however many partitions the session shuffles to: the pairs grow with the square of their number
-    blocks = (projected.repartitionByRange(*order, "rep").coalesce(1 + total // (4 * BLOCK)).sortWithinPartitions(*order, "rep")
+    blocks = (projected.repartitionByRange(*order, "rep").coalesce(1 + total // (4 * size)).sortWithinPartitions(*order, "rep")
               .mapInPandas(cut, "block long, low array<double>, high array<double>, ids array<long>, weights array<long>, rows binary").checkpoint())
     # blocks meet in the cells of the first axis that they cover, each pair in the first cell that both cover or touch
     first = lambda end: F.floor(F.col(end)[0] / cell)
@@ -156,15 +173,19 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             for x, y, a, b in frame[["x", "y", "a", "b"]].itertuples(index=False):
                 ids = [np.array(s["ids"]) for s in (a, b)]
                 weights = [np.array(s["weights"]) for s in (a, b)]
-                units = [np.frombuffer(s["rows"]).reshape(len(i), -1) for s, i in zip((a, b), ids, strict=True)]
+                units = [_unit(np.frombuffer(s["rows"], stored).reshape(len(i), -1)) for s, i in zip((a, b), ids, strict=True)]
                 places = [u @ axes for u in units]
                 links = [np.zeros(len(i), np.int64) for i in ids]
                 root = np.arange(len(ids[0]) + len(ids[1]))
+                new = [np.empty((2, 0), int)]
                 for i, j in near(*units, *places, cosine):
                     np.add.at(links[0], i, weights[1][j])
                     if x != y:
                         np.add.at(links[1], j, weights[0][i])
-                    root = _joined(root, i, j + len(ids[0]))
+                    new.append(np.stack([i, j + len(ids[0])]))
+                    if sum(n.shape[1] for n in new) > len(root):
+                        root, new = _joined(root, *np.hstack(new)), new[:1]
+                root = _joined(root, *np.hstack(new))
                 both = np.concatenate(ids)
                 linked = np.flatnonzero(both != both[root])
                 out = pd.DataFrame({"a": np.concatenate(ids), "b": np.concatenate(ids), "links": np.concatenate(links)})

@@ -42,3 +42,10 @@ def test_double_precision_and_uneven_lengths(spark):
     rows = [(1, [1e-300, 2e-300]), (2, [1.0, 2.0]), (3, [1.0, 2.0, 0.0]), (4, [0.0, 0.0, 1.0]), (5, []), (6, None)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in V.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6)}
+
+
+def test_blocks_grow_with_the_table(monkeypatch):
+    monkeypatch.setattr(V, "BLOCK", 64)
+    sizes = [V.block_size(n, 256) for n in (10, 10_000, 100_000, 700_000)]
+    assert sizes[0] == 64 and all(n / s <= V.BLOCKS for n, s in zip((10_000, 100_000, 700_000), sizes[1:], strict=True))
+    assert V.block_size(10**9, 256) * 256 <= V.BLOCK_BYTES
