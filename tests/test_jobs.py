@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
-from racelake.jobs import pipeline
+from racelake.jobs import merge, pipeline
 from racelake.jobs.compaction import bronze_compaction, read_compacted
 from racelake.jobs.merge import KeyedUpsertTable
 from racelake.jobs.tables import TableStore
@@ -53,6 +55,19 @@ def test_incremental_merge_equals_full_rebuild_and_restarts(spark, data_dir, scr
     assert rows(table.silver().collect()) == rows(silver.silver_table(raw, "laps").collect())
 
 
+def test_waiting_batches_share_commits_by_their_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "COMMIT_ROWS", 4)
+    start = datetime(2024, 5, 1)
+    # 16 batches of lap 1 and a lap of their own; the last copy of lap 1 is invalid
+    landed = [(1, 5, n, 80.0 + b if b < 15 or n > 1 else -1.0, start + timedelta(hours=b), "made up for the test")
+              for b in range(16) for n in (1, b + 2)]
+    raw = spark.createDataFrame(landed, "session_key bigint, driver_number bigint, lap_number int, lap_duration double, ingested_at timestamp, source_file string")
+    table = KeyedUpsertTable(spark, f"{scratch}/merge", "laps", buckets=4)
+    assert table.apply(raw, max_commits=2) == 2 and table.last_commit() == (2, start + timedelta(hours=3))
+    assert table.apply(raw) == 2 and table.apply(raw) == 0  # 4, 4, 8 and 16 rows, and none again
+    assert rows(table.silver().select("lap_number", "lap_duration").collect()) == rows((b + 2, 80.0 + b) for b in range(16))
+
+
 def test_compaction_keeps_every_row(spark, data_dir, scratch):
     raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
     out = f"{scratch}/compacted"
