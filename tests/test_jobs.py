@@ -116,3 +116,12 @@ def test_season_end_to_end_twice_gives_the_same_rows(spark, data_dir):
     first = rows(entrypoints.season_end_to_end(spark, root).collect())
     again = rows(entrypoints.season_end_to_end(spark, root).collect())
     assert first == again and len(first) > 0
+
+
+def test_queries_over_gold_outlive_other_publishers(spark, data_dir):
+    from racelake import entrypoints
+
+    root = f"{data_dir}/sf0.001"
+    asked = [entrypoints.sql_leaderboard(spark, root), entrypoints.sql_circuit_results(spark, root)]
+    entrypoints.silver_to_gold(spark, root)  # replaces the shared tables
+    assert all(df.count() > 0 for df in asked)
