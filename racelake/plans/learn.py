@@ -17,6 +17,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racelake.config import checkpoint_root
 from racelake.plans.gold import races
 
 
@@ -74,6 +75,8 @@ def finish_position_model(grid: DataFrame, results: DataFrame, drivers: DataFram
         F.coalesce("team_name", F.lit("unknown")).alias("team"),
         F.coalesce("circuit_short_name", F.lit("unknown")).alias("circuit"),
     ).withColumn("held_out", split_flag(["session_key", "driver_number"]))
+    checkpoint_root(data.sparkSession)
+    data = data.checkpoint()  # every stage and penalty reads these rows again
     stages = [
         StringIndexer(inputCols=["team", "circuit"], outputCols=["team_i", "circuit_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["team_i", "circuit_i"], outputCols=["team_v", "circuit_v"], handleInvalid="keep"),

@@ -66,3 +66,10 @@ def test_strategy_clusters_label_every_race_entry(spark, data_dir):
     assert clusters.count() == entries.count()
     assert clusters.filter(F.col("cluster").isNull()).count() == 0
     assert clusters.select("cluster").distinct().count() > 1
+
+
+def test_finish_model_builds_its_rows_once(spark, data_dir):
+    from racelake import entrypoints
+
+    scored = entrypoints.finish_position_model(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
