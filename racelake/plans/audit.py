@@ -47,15 +47,19 @@ def snapshot_copies(raw: dict[str, DataFrame]) -> DataFrame:
     for name, df in raw.items():
         spec = ENTITIES[name]
         # Exact repeats are judged on the landed text; keys and values on typed values.
-        copies = silver.conform(df.distinct(), spec, keep_extras=True)
-        values = [c for c in copies.columns if c not in spec.key and c not in LINEAGE]
-        per_key = copies.groupBy(*spec.key).agg(
+        # Rows are dealt out by typed key once, which serves both the repeats and the keys.
+        keys = [f"_key_{k}" for k in spec.key]
+        typed = silver.conform(df, spec, lineage=False, also=[F.struct(*df.columns).alias("_row")])
+        landed = typed.select("_row.*", *[F.col(k).alias(a) for k, a in zip(spec.key, keys, strict=True)])
+        copies = silver.conform(landed.repartition(*keys).distinct(), spec, keep_extras=True, also=[F.col(k) for k in keys])
+        values = [c for c in copies.columns if c not in (*spec.key, *keys, *LINEAGE)]
+        per_key = copies.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_copies"),
             (F.min("ingested_at") != F.max("ingested_at")).alias("_again"),
             (F.min(F.struct(*values)) != F.max(F.struct(*values))).alias("_changed"),
         )
         # a session without a key is a copy of nothing, but a landed row all the same
-        keyed = F.col("session_key").isNotNull() if name == "sessions" else F.lit(True)
+        keyed = F.col("_key_session_key").isNotNull() if name == "sessions" else F.lit(True)
         frames.append(per_key.agg(
             F.count_if(keyed).alias("keys"),
             F.sum("_copies").cast("bigint").alias("copies"),

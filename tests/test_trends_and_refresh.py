@@ -84,3 +84,8 @@ def test_positions_are_cut_to_races_before_copies_are_compared(spark, data_dir):
     lines = plan.splitlines()
     window = next(i for i, line in enumerate(lines) if "Window" in line and "date" in line)
     assert window < next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+
+
+def test_landed_copies_are_dealt_out_once(spark, data_dir):
+    copies = audit.snapshot_copies({"laps": read_raw(spark, f"{data_dir}/sf0.001", "laps")})
+    assert copies._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
