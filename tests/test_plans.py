@@ -61,11 +61,25 @@ def test_no_pairwise_joins_and_no_python(spark, data_dir, name):
 
 
 def test_copies_are_ranked_before_the_shuffle(lake):
-    """Each task keeps its newest copy per key before the exchange, so repeated copies never cross it."""
+    """Copies are ranked once dealt out by key, and not again before a later exchange: no task sorts its share of the files."""
     text = plan(lake.positions)
     tree = text.split("\n\n")[0]
     order = [line.strip(" :+-") for line in tree.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
-    assert [o.split(" ")[0] for o in order] == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"], order
+    assert [o.split(" ")[0] for o in order] == ["WindowGroupLimit", "Exchange"], order
+
+
+@pytest.mark.parametrize("job", [
+    E.approx_distinct_drivers,
+])
+def test_no_task_sorts_its_share_of_the_files(spark, data_dir, job):
+    """Between a scan and the first exchange above it nothing is sorted, as files can be much larger than shuffle partitions."""
+    tree = [line.strip(" :+-*") for line in plan(job(spark, f"{data_dir}/sf0.001")).split("\n\n")[0].splitlines()]
+    steps = [re.sub(r"[* ]*\(\d+\).*", "", line) for line in tree]
+    scans = [i for i, step in enumerate(steps) if step.startswith("Scan parquet")]
+    assert scans
+    for at in scans:
+        first = max(i for i in range(at) if steps[i] == "Exchange")
+        assert "Sort" not in steps[first:at], steps[first:at]
 
 
 def test_clustered_silver_shares_one_shuffle(spark, data_dir):
