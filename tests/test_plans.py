@@ -69,7 +69,7 @@ def test_copies_are_ranked_before_the_shuffle(lake):
 
 
 @pytest.mark.parametrize("job", [
-    E.approx_distinct_drivers, E.session_completeness, E.orphan_records,
+    E.approx_distinct_drivers, E.session_completeness, E.orphan_records, E.raw_row_audit,
 ])
 def test_no_task_sorts_its_share_of_the_files(spark, data_dir, job):
     """Between a scan and the first exchange above it nothing is sorted, as files can be much larger than shuffle partitions."""
