@@ -9,7 +9,7 @@ import re
 import pytest
 
 from racelake import entrypoints as E
-from racelake.jobs import pipeline
+from racelake.jobs import pipeline, prune
 from racelake.jobs.tables import TableStore
 from racelake.lake import Lake
 from racelake.plans import gold, silver
@@ -141,3 +141,8 @@ def test_race_queries_cut_to_races_before_copies_are_compared(spark, data_dir, j
             steps = [i for i, x in enumerate(above) if "LeftSemi" in x]
             windows = [i for i, x in enumerate(above) if "Window [" in x]
             assert steps and (not windows or steps[0] < windows[0]), line
+
+
+def test_pruning_carries_landed_values_once(spark, data_dir):
+    text = plan(prune.split_copies(read_raw(spark, f"{data_dir}/sf0.001", "positions"), "positions"))
+    assert "struct(" not in text
