@@ -9,6 +9,7 @@ import re
 import pytest
 
 from racelake import entrypoints as E
+from racelake.functions.timefmt import parse_instant
 from racelake.jobs import pipeline, prune
 from racelake.jobs.tables import TableStore
 from racelake.lake import Lake
@@ -146,3 +147,10 @@ def test_race_queries_cut_to_races_before_copies_are_compared(spark, data_dir, j
 def test_pruning_carries_landed_values_once(spark, data_dir):
     text = plan(prune.split_copies(read_raw(spark, f"{data_dir}/sf0.001", "positions"), "positions"))
     assert "struct(" not in text
+
+
+def test_instants_are_checked_by_bytes(spark, data_dir):
+    """Characters would be counted from the start of the text for every place that is checked."""
+    raw = read_raw(spark, f"{data_dir}/sf0.001", "positions")
+    text = plan(raw.select(parse_instant("date").alias("date")))
+    assert "octet_length(" in text and " length(" not in text and "(length(" not in text
