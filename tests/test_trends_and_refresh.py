@@ -7,13 +7,15 @@ from itertools import combinations
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from racelake import entrypoints
+from racelake.jobs import prune
 from racelake.jobs.prune import split_copies
 from racelake.jobs.refresh import changed_results
 from racelake.jobs.tables import TableStore
 from racelake.plans import audit, laps, season, silver
-from racelake.sources.landing import read_raw
+from racelake.sources.landing import read_raw, read_raw_tables
 from tests.helpers import rows
 
 START = datetime(2025, 3, 1, 12)
@@ -89,3 +91,10 @@ def test_positions_are_cut_to_races_before_copies_are_compared(spark, data_dir):
 def test_landed_copies_are_dealt_out_once(spark, data_dir):
     copies = audit.snapshot_copies({"laps": read_raw(spark, f"{data_dir}/sf0.001", "laps")})
     assert copies._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
+
+
+def test_pruning_checks_all_silver_tables_together(spark, data_dir, scratch, monkeypatch):
+    """One check of all tables names each that would change, here because no row is kept."""
+    monkeypatch.setattr(prune, "split_copies", lambda raw, entity: raw.withColumn("kept", F.lit(False)))
+    with pytest.raises(RuntimeError, match="silver sessions, drivers, laps, pit_stops, positions"):
+        prune.prune_superseded_copies(spark, read_raw_tables(spark, f"{data_dir}/sf0.001"), f"{scratch}/pruned")
